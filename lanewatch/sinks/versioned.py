@@ -59,6 +59,10 @@ class VersionedTables:
     def is_committed(self, version: int) -> bool:
         return version in self._committed()
 
+    def begin(self, version: int) -> "Attempt":
+        """Start writing `version`; nothing is visible until Attempt.commit()."""
+        return Attempt(self, version)
+
     def publish(self, version: int, tables: Mapping[str, DataFrame],
                 partition_by: Mapping[str, list[str]] | None = None) -> str:
         """Write all `tables` under a new attempt of `version`, then commit them together.
@@ -69,16 +73,36 @@ class VersionedTables:
         committed = self._committed()
         if version in committed:
             return f"{self.root}/{committed[version]}"
-        folder = f"{self.root}/{_PREFIX}{version:010d}-{uuid.uuid4().hex[:12]}"
+        attempt = self.begin(version)
         for name, df in tables.items():
-            writer = df.write.mode("errorifexists")
-            parts = (partition_by or {}).get(name)
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(f"{folder}/{name}")
-        fs.write_marker(self.spark, f"{folder}/{MARKER}", str(version))
-        return folder
+            attempt.write(name, df, (partition_by or {}).get(name))
+        attempt.commit()
+        return attempt.folder
 
     def next_version(self) -> int:
         latest = self.latest()
         return 1 if latest is None else latest + 1
+
+
+class Attempt:
+    """One attempt at writing a version: tables written one by one, then committed."""
+
+    def __init__(self, store: VersionedTables, version: int):
+        self.store = store
+        self.version = version
+        self.folder = f"{store.root}/{_PREFIX}{version:010d}-{uuid.uuid4().hex[:12]}"
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write one table of this attempt and return it read back from storage.
+
+        Reading back cuts the lineage: later steps (such as lookups of newly
+        numbered ids) use exactly what was written.
+        """
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.folder}/{name}")
+        return self.store.spark.read.parquet(f"{self.folder}/{name}")
+
+    def commit(self) -> None:
+        fs.write_marker(self.store.spark, f"{self.folder}/{MARKER}", str(self.version))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.types import _parse_datatype_string
 
 from lanewatch.schemas import PORT_DDL, REPORT_DDL, XML_OPTIONS
 
@@ -75,7 +77,7 @@ def read_port_files(spark: SparkSession, path: str, row_tag: str = "port") -> Da
     Document order is not exposed by this reader, so the state path reads
     pulls as payload rows instead (see port_records).
     """
-    schema = PORT_DDL[len("struct<"):-1]
+    schema = T.StructType(_parse_datatype_string(PORT_DDL).fields)
     return (spark.read.format("xml")
             .options(rowTag=row_tag, **XML_OPTIONS)
             .schema(schema)
