@@ -27,7 +27,6 @@ from lanewatch.schemas import (
     LaneSlot,
 )
 
-_NULL_TEXT = F.lit(None).cast("string")
 
 
 # ---------------------------------------------------------------- flattening
@@ -61,8 +60,9 @@ def flatten_nested(df: DataFrame, column: str | None = None, sep: str = ".") ->
 
 def _slot_struct(slot: LaneSlot, port: str = "port") -> Column:
     lane = f"{port}.{slot.group}.{slot.element}"
-    automation = F.col(f"{port}.{slot.automation_leaf}") if slot.is_standard else _NULL_TEXT
-    max_lanes = F.col(f"{port}.{slot.group}.maximum_lanes") if slot.is_standard else _NULL_TEXT
+    null_text = F.lit(None).cast("string")
+    automation = F.col(f"{port}.{slot.automation_leaf}") if slot.is_standard else null_text
+    max_lanes = F.col(f"{port}.{slot.group}.maximum_lanes") if slot.is_standard else null_text
     return F.struct(
         F.lit(slot.index).alias("slot"),
         F.lit(slot.lane_type).alias("lane_type"),

@@ -16,7 +16,8 @@ from lanewatch.operators.filters import filter_null_or_range as keep_in_range
 from lanewatch.operators.filters import filter_members as keep_members
 from lanewatch.operators.lookups import attach_port_ids as add_port_ids
 from lanewatch.sources.tables import read_table
-from lanewatch.schemas import LANE_COLUMNS
+from lanewatch.plans import sqltext as sql
+from lanewatch.schemas import LANE_COLUMNS, UPDATE_TIME_PATTERN
 
 
 def read_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,3 +149,66 @@ __all__ = [
     "lane_merge_key", "non_blank", "noon_alias", "normalize_key", "normalize_lanes",
     "parse_clock", "repair_zero_hour", "to_mountain_time", "zone_lookup",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_P = sql.quote(UPDATE_TIME_PATTERN)
+_UT = "regexp_replace(update_time, 'At Noon', 'At 12:00 pm', 'g')"
+_CLOCK = f"nullif(regexp_extract({_UT}, {_P}, 1), '')"
+_REPAIRED = f"regexp_replace({_CLOCK}, '^0:', '12:')"
+
+NOON_ALIAS_SQL = f"SELECT update_time, {_UT} AS result FROM lane_history"
+
+EXTRACT_CLOCK_ZONE_SQL = (f"SELECT update_time, {_CLOCK} AS clock, "
+                          f"nullif(regexp_extract({_UT}, {_P}, 2), '') AS time_zone FROM lane_history")
+
+REPAIR_ZERO_HOUR_SQL = f"SELECT update_time, {_CLOCK} AS clock, {_REPAIRED} AS result FROM lane_history"
+
+PARSE_CLOCK_SQL = f"""
+SELECT update_time, clock, CASE WHEN h BETWEEN 1 AND 12 AND mi BETWEEN 0 AND 59
+  THEN printf('%02d:%02d:00', h % 12 + CASE WHEN clock LIKE '% pm' THEN 12 ELSE 0 END, mi) END AS "time"
+FROM (SELECT *, TRY_CAST(split_part(clock, ':', 1) AS INTEGER) AS h,
+             TRY_CAST(substr(split_part(clock, ':', 2), 1, 2) AS INTEGER) AS mi
+      FROM (SELECT update_time, {_REPAIRED} AS clock FROM lane_history))"""
+
+ZONE_LOOKUP_SQL = f"""
+SELECT time_zone, {sql.zone_region('time_zone')} AS region
+FROM (SELECT nullif(regexp_extract({_UT}, {_P}, 2), '') AS time_zone FROM lane_history)"""
+
+NORMALIZE_LANES_SQL = sql.normalized_lanes()
+
+TO_MOUNTAIN_TIME_SQL = f"""
+SELECT date_raw AS "date", snapshot_ts, "time", time_zone, time_mdt
+FROM ({sql.normalized_lanes(extra='"date" AS date_raw')})"""
+
+HOUR_OF_DAY_SQL = f"""
+SELECT time_mdt, CAST(substr(time_mdt, 1, 2) AS INTEGER) AS hour_mdt FROM ({NORMALIZE_LANES_SQL})"""
+
+NORMALIZE_KEY_SQL = f"SELECT crossing_name, {sql.normalize_key('crossing_name')} AS key FROM lane_history"
+
+COERCE_INT_SQL = f"""
+SELECT delay_minutes, lanes_open, {sql.coerce_int('delay_minutes')} AS delay_int,
+       {sql.coerce_int('lanes_open')} AS lanes_open_int FROM lane_history"""
+
+NON_BLANK_SQL = f"""
+SELECT crossing_name, hours, {sql.non_blank('crossing_name')} AS crossing_name_nb,
+       {sql.non_blank('hours')} AS hours_nb FROM lane_history"""
+
+EMPTY_TO_NULL_SQL = "SELECT " + ", ".join(
+    ["snapshot_ts", "port_ordinal"] + [f"nullif({c}, '') AS {c}" for c in
+                                       ["port_number", "border", "port_name", "crossing_name", "hours",
+                                        '"date"', "port_status", "construction_notice", "lane_type",
+                                        "automation_type", "max_lanes", "update_time", "lane_subtype",
+                                        "lanes_open", "operational_status", "delay_minutes"]]
+) + " FROM lane_history"
+
+FILTER_NAMED_CROSSINGS_SQL = (f"SELECT * FROM lane_history "
+                              f"WHERE {sql.normalize_key('crossing_name')} <> ''")
+
+FILTER_NULL_OR_RANGE_SQL = f"SELECT * FROM lane_history WHERE {sql.port_in_range()}"
+
+FIRST_NON_EMPTY_SQL = f"""
+SELECT snapshot_ts, port_number, {sql.normalize_key('crossing_name')} AS name_key,
+       arg_min(hours, port_ordinal) FILTER (WHERE {sql.has_text('hours')}) AS hours
+FROM lane_history GROUP BY ALL"""
