@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions import has_text, normalize_key, strip_ws
 from lanewatch.operators.reshape import normalize_lanes
-from lanewatch.schemas import LANE_SLOTS, PORT_DDL, STATUS_CLOSED, STATUS_NOT_APPLICABLE, STATUS_PENDING
+from lanewatch.schemas import (
+    PORT_DDL,
+    STATUS_CLOSED,
+    STATUS_NOT_APPLICABLE,
+    STATUS_PENDING,
+    UPDATE_TIME_PATTERN,
+)
 from lanewatch.session import run_folder
 from lanewatch.sources.feed import parse_report, port_records, pull_status
+from lanewatch.plans import sqltext as sql
 from lanewatch.sources.tables import read_table
 from lanewatch.functions.clock import extract_clock, noon_alias, parse_clock, repair_zero_hour
 
@@ -204,3 +211,56 @@ __all__ = [
     "port_dimension_duplicates", "redelivered_pull_dedup", "snapshot_completeness",
     "split_pulls", "unmatched_ports_report", "unparsed_update_times",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LATE_PULL_REPORT_SQL = """
+SELECT snapshot_id, snapshot_ts, received_ts,
+       CAST(floor((epoch_us(received_ts) - epoch_us(snapshot_ts)) / 1000000) AS BIGINT) AS lag_seconds
+FROM feed_snapshots WHERE epoch_us(received_ts) - epoch_us(snapshot_ts) > 3600000000"""
+
+REDELIVERED_PULL_DEDUP_SQL = """
+SELECT snapshot_id, snapshot_ts, received_ts, collector, payload FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY received_ts, snapshot_ts, collector, payload) AS r
+  FROM feed_snapshots) WHERE r = 1"""
+
+HISTORY_DUPLICATE_AUDIT_SQL = """
+SELECT snapshot_ts, sum(copies) AS row_count, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS copies FROM lane_history GROUP BY ALL)
+GROUP BY snapshot_ts HAVING sum(copies) > count(*)"""
+
+UNMATCHED_PORTS_REPORT_SQL = f"""
+SELECT port_name, border, count(*) AS "rows"
+FROM (SELECT {sql.strip('port_name')} AS port_name, {sql.strip('border')} AS border FROM lane_history) l
+WHERE NOT EXISTS (SELECT 1 FROM border_ports p
+                  WHERE {sql.strip('p.port_name')} IS NOT DISTINCT FROM l.port_name
+                    AND {sql.strip('p.border')} IS NOT DISTINCT FROM l.border)
+GROUP BY ALL"""
+
+PORT_DIMENSION_DUPLICATES_SQL = f"""
+SELECT {sql.strip('port_name')} AS port_name, {sql.strip('border')} AS border, list_sort(list(id)) AS ids
+FROM border_ports GROUP BY ALL HAVING count(*) >= 2"""
+
+CROSSING_NAME_SPELLINGS_SQL = f"""
+SELECT port_number, name_key, list_sort(list(DISTINCT crossing_name)) AS spellings, count(*) AS "rows"
+FROM (SELECT port_number, {sql.normalize_key('crossing_name')} AS name_key, crossing_name FROM lane_history)
+WHERE name_key <> '' GROUP BY ALL HAVING count(DISTINCT crossing_name) >= 2"""
+
+SNAPSHOT_COMPLETENESS_SQL = f"""
+SELECT snapshot_ts, count(DISTINCT port_ordinal) AS records, count(*) AS lane_rows,
+       count(*) FILTER (WHERE {sql.has_text('update_time')}) AS readings,
+       count(*) FILTER (WHERE operational_status = 'Lanes Closed') AS closed,
+       count(*) FILTER (WHERE operational_status = 'N/A') AS not_applicable,
+       count(*) FILTER (WHERE operational_status = 'Update Pending') AS pending
+FROM lane_history GROUP BY snapshot_ts"""
+
+UNPARSED_UPDATE_TIMES_SQL = f"""
+SELECT raw AS update_time,
+       CASE WHEN nullif(regexp_extract(regexp_replace(raw, 'At Noon', 'At 12:00 pm', 'g'),
+                                       {sql.quote(UPDATE_TIME_PATTERN)}, 1), '') IS NULL THEN 'no_match'
+            WHEN "time" IS NULL THEN 'bad_clock' ELSE 'unknown_zone' END AS reason,
+       count(*) AS "rows"
+FROM ({sql.normalized_lanes(extra='update_time AS raw')})
+WHERE {sql.has_text('raw')} AND time_mdt IS NULL
+GROUP BY ALL"""

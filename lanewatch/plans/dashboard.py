@@ -16,6 +16,7 @@ from lanewatch.operators import reports, timeline
 from lanewatch.operators.forecast import forecast_delays
 from lanewatch.operators.reshape import normalize_lanes
 from lanewatch.sources.rss import rss_archive_lanes
+from lanewatch.plans import sqltext as sql
 from lanewatch.sources.tables import read_table
 
 SAVED_PORT = "Harrow Bend"
@@ -147,3 +148,157 @@ def delay_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.date | None
         else:
             cutoff = last - dt.timedelta(days=holdout_days - 1)
     return forecast_delays(obs, cutoff)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _profile_sql(port_name: str = SAVED_PORT, crossing_name: str = SAVED_CROSSING,
+                 midnight: bool = False) -> str:
+    where = (f"port_name = {sql.quote(port_name)} AND crossing_name = {sql.quote(crossing_name)} "
+             f"AND lane_type = {sql.quote(SAVED_LANE_TYPE)} AND lane_subtype = {sql.quote(SAVED_LANE_SUBTYPE)} "
+             f"AND {sql.port_in_range()}")
+    return f"""
+SELECT "date", CAST(substr(time_mdt, 1, 2) AS INTEGER) AS hour_mdt,
+       CAST(sum({sql.coerce_int('delay_minutes')}) AS BIGINT) AS delay_minutes,
+       CAST(sum({sql.coerce_int('lanes_open')}) AS BIGINT) AS lanes_open
+FROM ({sql.normalized_lanes(midnight=midnight)}) WHERE {where}
+GROUP BY ALL"""
+
+
+HOURLY_DELAY_PROFILE_SQL = _profile_sql()
+
+MIDNIGHT_DELAY_PROFILE_SQL = _profile_sql(midnight=True)
+
+DELAY_VISUAL_TOTALS_SQL = f"""
+SELECT "date", avg(delay_minutes) AS avg_delay FROM ({HOURLY_DELAY_PROFILE_SQL}) GROUP BY "date"
+UNION ALL
+SELECT NULL, avg(delay_minutes) FROM ({HOURLY_DELAY_PROFILE_SQL})"""
+
+ORDERED_PROFILE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY try_strptime("date", '%m/%d/%Y') NULLS LAST, "date" NULLS LAST,
+                               hour_mdt NULLS FIRST) AS INTEGER) AS row_order, *
+FROM ({HOURLY_DELAY_PROFILE_SQL})"""
+
+DELAY_PROFILE_ALL_CROSSINGS_SQL = f"""
+SELECT port_name, crossing_name, lane_type, lane_subtype, "date",
+       CAST(substr(time_mdt, 1, 2) AS INTEGER) AS hour_mdt,
+       CAST(sum({sql.coerce_int('delay_minutes')}) AS BIGINT) AS delay_minutes,
+       CAST(sum({sql.coerce_int('lanes_open')}) AS BIGINT) AS lanes_open
+FROM ({sql.normalized_lanes()}) WHERE {sql.port_in_range()}
+GROUP BY ALL"""
+
+FILTER_DOMAINS_SQL = f"""
+SELECT DISTINCT 'lane_type' AS filter_name, lane_type AS value FROM lane_history
+UNION ALL SELECT DISTINCT 'lane_subtype', lane_subtype FROM lane_history
+UNION ALL SELECT DISTINCT 'port_name', port_name FROM lane_history
+UNION ALL SELECT DISTINCT 'crossing_name', crossing_name FROM lane_history
+  WHERE port_name = {sql.quote(SAVED_PORT)} AND lane_type = {sql.quote(SAVED_LANE_TYPE)}
+    AND lane_subtype = {sql.quote(SAVED_LANE_SUBTYPE)}"""
+
+_NAME_KEY = sql.normalize_key("crossing_name")
+
+BORDER_DAILY_TOTALS_SQL = f"""
+SELECT {sql.strip('border')} AS border, "date",
+       count({sql.coerce_int('delay_minutes')}) AS readings,
+       CAST(sum({sql.coerce_int('delay_minutes')}) AS BIGINT) AS delay_minutes,
+       CAST(sum({sql.coerce_int('lanes_open')}) AS BIGINT) AS lanes_open
+FROM lane_history GROUP BY ALL"""
+
+LANE_STATUS_MIX_SQL = f"""
+SELECT port_number, {_NAME_KEY} AS name_key, "date", nullif(operational_status, '') AS operational_status,
+       count(*) AS "rows"
+FROM lane_history GROUP BY ALL"""
+
+DAILY_TOP_DELAYS_SQL = f"""
+SELECT "date", CAST(rank AS INTEGER) AS rank, port_name, name_key, lane_type, lane_subtype, max_delay FROM (
+  SELECT *, row_number() OVER (PARTITION BY "date" ORDER BY max_delay DESC, port_name NULLS FIRST,
+         name_key NULLS FIRST, lane_type NULLS FIRST, lane_subtype NULLS FIRST) AS rank
+  FROM (SELECT "date", {sql.strip('port_name')} AS port_name, {_NAME_KEY} AS name_key, lane_type,
+               lane_subtype, max({sql.coerce_int('delay_minutes')}) AS max_delay
+        FROM lane_history GROUP BY ALL HAVING max_delay IS NOT NULL))
+WHERE rank <= 3"""
+
+WEEKDAY_HOUR_DELAY_SQL = f"""
+SELECT port_number, {_NAME_KEY} AS name_key, lane_type, lane_subtype,
+       dayname(try_strptime("date", '%m/%d/%Y')) AS weekday,
+       CAST(substr(time_mdt, 1, 2) AS INTEGER) AS hour_mdt,
+       avg({sql.coerce_int('delay_minutes')}) AS mean_delay, count(*) AS readings
+FROM ({sql.normalized_lanes()})
+WHERE try_strptime("date", '%m/%d/%Y') IS NOT NULL AND time_mdt IS NOT NULL
+  AND {sql.coerce_int('delay_minutes')} IS NOT NULL
+GROUP BY ALL"""
+
+OPEN_LANE_UTILIZATION_SQL = f"""
+SELECT port_number, {_NAME_KEY} AS name_key, lane_type, "date",
+       CAST(substr(time_mdt, 1, 2) AS INTEGER) AS hour_mdt,
+       sum(o) / sum(m) AS utilization, count(*) AS readings
+FROM (SELECT *, {sql.coerce_int('lanes_open')} AS o, {sql.coerce_int('max_lanes')} AS m
+      FROM ({sql.normalized_lanes()}) WHERE lane_subtype = 'standard')
+WHERE o IS NOT NULL AND m > 0
+GROUP BY ALL"""
+
+READING_STALENESS_SQL = f"""
+SELECT port_number, name_key, lane_type, lane_subtype, count(*) AS readings, avg(lag) AS mean_lag,
+       CAST(max(lag) AS INTEGER) AS max_lag, CAST(min(lag) AS INTEGER) AS min_lag
+FROM (SELECT port_number, {_NAME_KEY} AS name_key, lane_type, lane_subtype,
+             ((floor((epoch(CAST(timezone('America/Denver', snapshot_ts) AS TIME))
+                      - epoch(CAST(time_mdt AS TIME))) / 60) + 720) % 1440 + 1440) % 1440 - 720 AS lag
+      FROM ({sql.normalized_lanes()}) WHERE time_mdt IS NOT NULL)
+GROUP BY ALL"""
+
+_LANE = f"port_number, {_NAME_KEY} AS name_key, lane_type, lane_subtype"
+_LANE_COLS = "port_number, name_key, lane_type, lane_subtype"
+# Ties on port_ordinal are broken by the values themselves, nulls lowest, as Spark orders structs.
+_ROW_KEY = ("{'o': port_ordinal, 'dn': delay_minutes IS NOT NULL, 'd': delay_minutes, "
+            "'un': update_time IS NOT NULL, 'u': update_time}")
+
+LANE_CLOSURE_EPISODES_SQL = f"""
+WITH per_pull AS (
+  SELECT {_LANE}, snapshot_ts,
+         arg_max_null(operational_status, {{'o': port_ordinal, 'n': operational_status IS NOT NULL,
+                                       's': operational_status}}) AS status
+  FROM lane_history GROUP BY ALL),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY {_LANE_COLS} ORDER BY snapshot_ts)
+          - row_number() OVER (PARTITION BY {_LANE_COLS}, coalesce(status = 'Lanes Closed', false)
+                               ORDER BY snapshot_ts) AS run
+  FROM per_pull)
+SELECT {_LANE_COLS}, min(snapshot_ts) AS start_ts, max(snapshot_ts) AS end_ts, count(*) AS pulls
+FROM runs WHERE status = 'Lanes Closed' GROUP BY {_LANE_COLS}, run"""
+
+LANE_STATE_AS_OF_SQL = f"""
+WITH per_pull AS (
+  SELECT {_LANE}, snapshot_ts, arg_max_null(delay_minutes, {_ROW_KEY}) AS delay_minutes,
+         arg_max_null(update_time, {_ROW_KEY}) AS update_time
+  FROM lane_history GROUP BY ALL)
+SELECT {_LANE_COLS}, snapshot_ts,
+  last_value(CASE WHEN {sql.has_text('delay_minutes')} THEN delay_minutes END IGNORE NULLS)
+    OVER (PARTITION BY {_LANE_COLS} ORDER BY snapshot_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS delay_minutes,
+  last_value(CASE WHEN {sql.has_text('update_time')} THEN update_time END IGNORE NULLS)
+    OVER (PARTITION BY {_LANE_COLS} ORDER BY snapshot_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS update_time
+FROM per_pull"""
+
+READING_GAPS_SQL = f"""
+SELECT {_LANE_COLS}, gap_start, snapshot_ts AS gap_end,
+       CAST(floor((epoch_us(snapshot_ts) - epoch_us(gap_start)) / 60000000) AS BIGINT) AS gap_minutes
+FROM (SELECT *, lag(snapshot_ts) OVER (PARTITION BY {_LANE_COLS} ORDER BY snapshot_ts) AS gap_start
+      FROM (SELECT DISTINCT {_LANE}, snapshot_ts FROM lane_history WHERE {sql.has_text('update_time')}))
+WHERE gap_start IS NOT NULL AND epoch_us(snapshot_ts) - epoch_us(gap_start) > 7200000000"""
+
+NOTICE_TIMELINE_SQL = f"""
+WITH per_pull AS (
+  SELECT port_number, {_NAME_KEY} AS name_key, snapshot_ts,
+         nullif(arg_min_null(construction_notice, {{'o': port_ordinal, 'n': construction_notice IS NOT NULL,
+                                               'c': construction_notice}}), '') AS notice
+  FROM lane_history GROUP BY ALL),
+marked AS (
+  SELECT *, CASE WHEN lag(snapshot_ts) OVER w IS NULL OR notice IS DISTINCT FROM lag(notice) OVER w
+                 THEN 1 ELSE 0 END AS change
+  FROM per_pull WINDOW w AS (PARTITION BY port_number, name_key ORDER BY snapshot_ts)),
+periods AS (
+  SELECT *, sum(change) OVER (PARTITION BY port_number, name_key ORDER BY snapshot_ts
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period
+  FROM marked)
+SELECT port_number, name_key, min(snapshot_ts) AS first_ts, max(snapshot_ts) AS last_ts,
+       first(notice) AS notice, count(*) AS pulls
+FROM periods GROUP BY port_number, name_key, period"""

@@ -147,3 +147,6 @@ def xml_port_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
      .write.mode("errorifexists").partitionBy("snapshot_id", "pull_row").text(folder))
     ports = read_port_files(spark, folder).drop("pull_row")
     return reshape.flatten_nested(ports)
+
+
+TABLE_SCAN_SQL = "SELECT id, port_name, border FROM border_ports"

@@ -24,6 +24,7 @@ from lanewatch.schemas import LANE_MERGE_COLUMNS, LEGACY_MERGE_COLUMNS
 from lanewatch.session import run_folder
 from lanewatch.sinks.history import append_history, read_history
 from lanewatch.sinks.versioned import VersionedTables
+from lanewatch.plans import sqltext as sql
 from lanewatch.sources.tables import read_table
 
 GROUPS = "crossing_groups"
@@ -264,3 +265,123 @@ def replay_state_by_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = attempt.write(LANES, lanes)
     attempt.commit()
     return written
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_WITH_PORTS = sql.with_port_ids()
+_NORMALIZED_WITH_PORTS = sql.with_port_ids(f"({sql.normalized_lanes()})")
+
+
+def _key_match(left: str, right: str) -> str:
+    parts = [f"{sql.lane_key_part(f'{left}.crossing_name')} = {sql.lane_key_part(f'{right}.crossing_name')}",
+             f"{left}.port_id = {right}.port_id"]
+    parts += [f"{sql.lane_key_part(f'{left}.{c}')} = {sql.lane_key_part(f'{right}.{c}')}"
+              for c in ("lane_type", "lane_subtype")]
+    return " AND ".join(parts)
+
+
+ATTACH_PORT_IDS_SQL = f"""
+SELECT snapshot_ts, port_ordinal, port_name, border, lane_type, lane_subtype, port_id FROM ({_WITH_PORTS})"""
+
+FILTER_RESOLVED_PORTS_SQL = f"SELECT * FROM ({ATTACH_PORT_IDS_SQL}) WHERE port_id IS NOT NULL"
+
+ATTACH_CROSSING_GROUP_IDS_SQL = f"""
+SELECT r.snapshot_ts, r.port_ordinal, r.port_id, r.crossing_name, r.lane_type, r.lane_subtype,
+       g.id AS crossing_group_id
+FROM ({_WITH_PORTS}) r LEFT JOIN crossing_groups g
+  ON r.port_id = g.port_id AND {sql.normalize_key('r.crossing_name')} = {sql.normalize_key('g.crossing_name')}"""
+
+LANE_MERGE_KEY_SQL = f"""
+SELECT crossing_name, port_id, lane_type, lane_subtype,
+       concat_ws('|', {sql.lane_key_part('crossing_name')}, {sql.lane_key_part('port_id')},
+                 {sql.lane_key_part('lane_type')}, {sql.lane_key_part('lane_subtype')}) AS merge_key
+FROM ({_WITH_PORTS})"""
+
+MATCH_LANE_KEYS_SQL = f"""
+SELECT * FROM lane_state l
+WHERE EXISTS (SELECT 1 FROM ({_WITH_PORTS}) r WHERE r.port_id IS NOT NULL AND {_key_match('r', 'l')})"""
+
+
+def _latest(column: str, order: str = "{'t': snapshot_ts, 'o': -port_ordinal}") -> str:
+    return f"arg_max({column}, {order}) FILTER (WHERE {sql.has_text(column)}) AS {column}"
+
+
+_INCOMING_GROUPS = f"""
+SELECT port_id, name_key, {_latest('crossing_name')}, {_latest('hours')},
+       {_latest('construction_notice')}, {_latest('port_status').replace('AS port_status', 'AS operational_status')},
+       min(snapshot_ts) AS first_ts
+FROM (SELECT *, {sql.normalize_key('crossing_name')} AS name_key FROM ({_WITH_PORTS}))
+WHERE port_id IS NOT NULL AND name_key <> ''
+GROUP BY port_id, name_key"""
+
+BUILD_CROSSING_GROUPS_SQL = f"SELECT * EXCLUDE (first_ts) FROM ({_INCOMING_GROUPS})"
+
+MATCH_CROSSING_GROUPS_SQL = f"""
+SELECT s.port_id, s.name_key, CASE WHEN g.id IS NULL THEN 'insert' ELSE 'update' END AS action, g.id
+FROM ({_INCOMING_GROUPS}) s LEFT JOIN crossing_groups g
+  ON s.port_id = g.port_id AND s.name_key = {sql.normalize_key('g.crossing_name')}"""
+
+
+def _upsert_sql(stored: str) -> str:
+    return f"""
+WITH src AS ({_INCOMING_GROUPS}),
+stored AS (SELECT *, {sql.normalize_key('crossing_name')} AS k FROM {stored})
+SELECT s.id, s.port_id,
+       CASE WHEN src.port_id IS NOT NULL THEN src.crossing_name ELSE s.crossing_name END AS crossing_name,
+       coalesce(src.hours, s.hours) AS hours,
+       coalesce(src.construction_notice, s.construction_notice) AS construction_notice,
+       coalesce(src.operational_status, s.operational_status) AS operational_status
+FROM stored s LEFT JOIN src ON s.port_id = src.port_id AND s.k = src.name_key
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM stored) + row_number() OVER (ORDER BY first_ts, port_id, name_key),
+       port_id, crossing_name, hours, construction_notice, operational_status
+FROM src WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.port_id = src.port_id AND s.k = src.name_key)"""
+
+
+UPSERT_CROSSING_GROUPS_SQL = _upsert_sql("crossing_groups")
+
+GROUPS_FROM_HISTORY_SQL = _upsert_sql("(SELECT * FROM crossing_groups WHERE false)")
+
+
+def _merge_sql(target: str, columns, with_groups: bool) -> str:
+    order = "{'t': snapshot_ts, 'o': port_ordinal}"
+    source = (f"""SELECT n.*, g.id AS crossing_group_id FROM ({_NORMALIZED_WITH_PORTS}) n
+LEFT JOIN crossing_groups g ON n.port_id = g.port_id
+  AND {sql.normalize_key('n.crossing_name')} = {sql.normalize_key('g.crossing_name')}
+WHERE n.port_id IS NOT NULL""" if with_groups else
+              f"SELECT * FROM ({_NORMALIZED_WITH_PORTS}) WHERE port_id IS NOT NULL")
+    picks = []
+    for c in columns:
+        if c == "crossing_group_id":
+            picks.append(f"arg_max(crossing_group_id, {{'t': snapshot_ts, 'o': port_ordinal, "
+                         f"'g': crossing_group_id}}) FILTER (WHERE crossing_group_id IS NOT NULL) "
+                         f"AS crossing_group_id")
+        else:
+            picks.append(_latest(c, order))
+    keys = ", ".join([f"{sql.lane_key_part('crossing_name')} AS kc", "port_id AS kp",
+                      f"{sql.lane_key_part('lane_type')} AS kt", f"{sql.lane_key_part('lane_subtype')} AS ks"])
+    counts = {"lanes_open", "delay_minutes", "max_lanes"}
+    out = []
+    for c in columns:
+        if c in counts:
+            out.append(f"{sql.coerce_int(f'coalesce(n.{c}, CAST(l.{c} AS VARCHAR))')} AS {c}")
+        else:
+            out.append(f"coalesce(n.{c}, l.{c}) AS {c}")
+    match = (f"{sql.lane_key_part('l.crossing_name')} = n.kc AND l.port_id = n.kp "
+             f"AND {sql.lane_key_part('l.lane_type')} = n.kt AND {sql.lane_key_part('l.lane_subtype')} = n.ks")
+    return f"""
+WITH n AS (SELECT {keys}, {', '.join(picks)} FROM ({source}) GROUP BY ALL)
+SELECT l.* REPLACE ({', '.join(out)}) FROM {target} l LEFT JOIN n ON {match}"""
+
+
+MERGE_LANES_SQL = _merge_sql("lane_state", LANE_MERGE_COLUMNS, with_groups=True)
+
+MERGE_LANES_LEGACY_SQL = _merge_sql("legacy_lanes", LEGACY_MERGE_COLUMNS, with_groups=False)
+
+CLEAR_REDUNDANT_NOTICES_SQL = """
+SELECT l.* REPLACE (CASE WHEN EXISTS (
+    SELECT 1 FROM crossing_groups g WHERE g.id = l.crossing_group_id
+      AND lower(trim(g.construction_notice, ' ')) = lower(trim(l.construction_notice, ' ')))
+  THEN NULL ELSE l.construction_notice END AS construction_notice)
+FROM lane_state l"""
