@@ -49,14 +49,35 @@ def repair_zero_hour(c) -> Column:
     return F.regexp_replace(as_col(c), F.lit("^0:"), F.lit("12:"))
 
 
+def _clock_parts(c) -> tuple[Column, Column, Column]:
+    """(valid, 24-hour hour, minute) of a 12-hour clock text such as '2:05 pm'."""
+    c = as_col(c)
+    shaped = c.rlike(r"^[0-9]{1,2}:[0-9]{2} [ap]m$")
+    hour = F.substring_index(c, ":", 1).try_cast("int")
+    minute = F.substring(c, -5, 2).try_cast("int")
+    valid = shaped & hour.between(1, 12) & minute.between(0, 59)
+    hour24 = F.pmod(hour, F.lit(12)) + F.when(c.endswith(" pm"), F.lit(12)).otherwise(F.lit(0))
+    return valid, hour24, minute
+
+
+def _two_digits(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
+
+
+def clock_text(hour, minute, second=None) -> Column:
+    """'HH:mm:ss' from whole-number parts."""
+    second = F.lit(0) if second is None else as_col(second)
+    return F.concat(_two_digits(as_col(hour)), F.lit(":"), _two_digits(as_col(minute)), F.lit(":"),
+                    _two_digits(second))
+
+
 def parse_clock(c) -> Column:
     """A 12-hour clock such as '2:05 pm' as 'HH:mm:ss' (24-hour); null when invalid.
 
-    An hour outside 1-12, a minute above 59 or a null clock gives null.  The
-    clock is parsed and formatted on 1970-01-01, a day without clock changes.
+    An hour outside 1-12, a minute above 59 or a null clock gives null.
     """
-    parsed = F.call_function("try_to_timestamp", as_col(c), F.lit("h:mm a"))
-    return F.date_format(parsed, "HH:mm:ss")
+    valid, hour24, minute = _clock_parts(c)
+    return F.when(valid, clock_text(hour24, minute))
 
 
 def zone_region(c) -> Column:
@@ -76,51 +97,73 @@ def feed_date(c) -> Column:
     return F.call_function("try_to_date", as_col(c), F.lit("M/d/yyyy"))
 
 
-def local_to_utc(local_ntz, region) -> Column:
-    """Instant (as UTC TIMESTAMP_NTZ) at which `region`'s civil clock shows `local_ntz`.
+def local_wall(date_text, snapshot_ts, hour24, minute) -> Column:
+    """The reported local clock on its anchor date, as a TIMESTAMP whose UTC wall clock it is.
 
-    A clock shown twice (autumn) is read as standard time, the later instant;
-    a clock skipped in spring is read with the standard offset.
+    The anchor date is the row's feed date (M/d/yyyy), else the UTC date of
+    the pull.  Built from epoch arithmetic, so the session zone plays no part.
     """
-    # The zone rules resolve an overlap to the earlier (daylight) instant and
-    # a gap with the offset before the change, which is the standard one.
-    # The inputs are bound once as lambda variables, so they are evaluated once.
-    def resolve(x: Column) -> Column:
-        first = F.convert_timezone(x["region"], F.lit("UTC"), x["local"])
-        later = first + F.expr("INTERVAL 1 HOUR")
-        shows_same = F.convert_timezone(F.lit("UTC"), x["region"], later) == x["local"]
-        return F.when(shows_same, later).otherwise(first)
+    anchor = F.coalesce(feed_date(date_text), utc_date(snapshot_ts))
+    micros = (F.unix_date(anchor).cast("bigint") * F.lit(_MICROS_PER_DAY)
+              + as_col(hour24).cast("bigint") * F.lit(3_600_000_000)
+              + as_col(minute).cast("bigint") * F.lit(60_000_000))
+    return F.timestamp_micros(micros)
 
-    bound = F.array(F.struct(as_col(local_ntz).alias("local"), as_col(region).alias("region")))
-    return F.transform(bound, resolve)[0]
+
+def _region_to_utc(local, region: str) -> Column:
+    # The zone rules resolve an overlap to the earlier (daylight) instant and
+    # a gap with the offset before the change, which is the standard one; an
+    # overlap is detected by the later instant showing the same clock.
+    first = F.to_utc_timestamp(local, region)
+    later = first + F.expr("INTERVAL 1 HOUR")
+    return F.when(F.from_utc_timestamp(later, region) == local, later).otherwise(first)
 
 
-def local_clock(date_text, snapshot_ts, time_text) -> Column:
-    """The reported local clock ('HH:mm:ss') on its anchor date, as TIMESTAMP_NTZ.
+def local_to_utc(local, zone) -> Column:
+    """The instant at which the zone's region shows the local wall clock `local`.
 
-    The anchor date is the row's feed date (M/d/yyyy), else the UTC date of the pull.
+    `zone` is the feed's abbreviation; it picks the region, whose rules pick
+    the offset.  A clock shown twice (autumn) is read as standard time, one
+    skipped in spring with the standard offset.  Unknown zones give null.
+    Each region is a literal, so Spark resolves its rules once per task.
     """
-    anchor = F.coalesce(feed_date(date_text), utc_date(snapshot_ts))
-    text = F.concat(F.date_format(anchor, "yyyy-MM-dd"), F.lit(" "), as_col(time_text))
-    return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    local, zone = as_col(local), as_col(zone)
+    regions: dict[str, list[str]] = {}
+    for abbreviation, region in ZONE_REGIONS.items():
+        regions.setdefault(region, []).append(abbreviation)
+    expr = None
+    for region, abbreviations in regions.items():
+        branch = _region_to_utc(local, region)
+        cond = zone.isin(abbreviations)
+        expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
+    return expr
+
 
+def mountain_seconds(instant) -> Column:
+    """Seconds since local midnight of an instant on the Mountain-time clock."""
+    wall = F.from_utc_timestamp(as_col(instant), MOUNTAIN_REGION)
+    return F.pmod(F.unix_seconds(wall), F.lit(86_400))
 
-def utc_to_mountain_clock(utc_ntz) -> Column:
-    """Mountain wall clock ('HH:mm:ss') of an instant given as UTC TIMESTAMP_NTZ."""
-    mountain = F.convert_timezone(F.lit("UTC"), F.lit(MOUNTAIN_REGION), as_col(utc_ntz))
-    return F.date_format(mountain, "HH:mm:ss")
+
+def seconds_clock(seconds) -> Column:
+    """'HH:mm:ss' of a number of seconds since midnight."""
+    seconds = as_col(seconds)
+    return clock_text(F.floor(seconds / 3600).cast("int"), F.floor(F.pmod(seconds, F.lit(3600)) / 60)
+                      .cast("int"), F.pmod(seconds, F.lit(60)).cast("int"))
 
 
 def to_mountain_time(date_text, snapshot_ts, time_text, zone) -> Column:
-    """Mountain wall clock ('HH:mm:ss') of a local reported clock.
+    """Mountain wall clock ('HH:mm:ss') of a local reported clock ('HH:mm:ss').
 
     The zone abbreviation picks the region; the region's rules on the anchor
-    date (see local_clock) pick the offset.  Null on any missing part.  For
-    whole tables prefer reshape.with_observation_times, which evaluates each
-    stage once.
+    date (see local_wall) pick the offset.  Null on any missing part.  For
+    whole tables, reshape.with_observation_times evaluates each stage once.
     """
-    local = local_clock(date_text, snapshot_ts, time_text)
-    return utc_to_mountain_clock(local_to_utc(local, zone_region(zone)))
+    time_text = as_col(time_text)
+    hour = F.substring(time_text, 1, 2).try_cast("int")
+    minute = F.substring(time_text, 4, 2).try_cast("int")
+    instant = local_to_utc(local_wall(date_text, snapshot_ts, hour, minute), zone)
+    return seconds_clock(mountain_seconds(instant))
 
 
 def hour_of_day(c) -> Column:
@@ -128,15 +171,6 @@ def hour_of_day(c) -> Column:
     return F.substring(as_col(c), 1, 2).try_cast("int")
 
 
-def utc_wall_clock(ts) -> Column:
-    """A TIMESTAMP instant as its UTC wall clock (TIMESTAMP_NTZ), whatever the session zone."""
-    micros = F.unix_micros(as_col(ts))
-    days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int")
-    rest = (micros - days.cast("bigint") * F.lit(_MICROS_PER_DAY)).cast("decimal(18,0)") / F.lit(1_000_000)
-    return (F.date_from_unix_date(days).cast("timestamp_ntz")
-            + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), rest.cast("decimal(18,6)")))
-
-
-def mountain_wall_clock(ts) -> Column:
-    """A TIMESTAMP instant as the Mountain-time wall clock (TIMESTAMP_NTZ)."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(MOUNTAIN_REGION), utc_wall_clock(ts))
+def mountain_time_of_day(ts) -> Column:
+    """Seconds since Mountain-time midnight of a TIMESTAMP instant."""
+    return mountain_seconds(ts)

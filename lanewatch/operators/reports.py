@@ -20,7 +20,7 @@ from lanewatch.functions import (
     normalize_key,
     strip_ws,
 )
-from lanewatch.functions.clock import mountain_wall_clock
+from lanewatch.functions.clock import mountain_time_of_day
 from lanewatch.operators.filters import filter_members, filter_null_or_range
 
 PROFILE_COLUMNS = ["date", "hour_mdt", "delay_minutes", "lanes_open"]
@@ -122,8 +122,7 @@ def reading_staleness(observations: DataFrame) -> DataFrame:
     lag is the pull's Mountain wall clock minus time_mdt in whole minutes
     (rounded down), folded into -720..719; positive means an older reading.
     """
-    pulled = mountain_wall_clock("snapshot_ts")
-    pulled_seconds = F.hour(pulled) * 3600 + F.minute(pulled) * 60 + F.second(pulled)
+    pulled_seconds = mountain_time_of_day("snapshot_ts")
     reading_seconds = (F.substring("time_mdt", 1, 2).cast("int") * 3600
                        + F.substring("time_mdt", 4, 2).cast("int") * 60
                        + F.substring("time_mdt", 7, 2).cast("int"))

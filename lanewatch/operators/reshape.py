@@ -213,24 +213,27 @@ def with_observation_times(df: DataFrame, update_time: str = "update_time", date
                            snapshot_ts: Column | None = None, midnight: bool = False) -> DataFrame:
     """Add time, time_zone and time_mdt, and apply the noon alias to update_time.
 
-    Computed in stages (clock and zone, then the clock's parts, then the local
-    and UTC instants), each a column of its own: every regex and zone
-    conversion is evaluated once per row, and a later filter on time_mdt
-    repeats only the last stage.
+    Computed in stages (clock and zone, the clock's parts, the local wall
+    clock, the instant, the Mountain clock), each a column of its own, so
+    every regex and zone rule runs once per row.  The three results leave
+    through a one-row `inline`, which keeps a later filter on them above the
+    computation instead of re-evaluating it inside the filter.
     """
     ts = snapshot_ts if snapshot_ts is not None else F.lit(None).cast("timestamp")
-    rewritten = clock.noon_alias(F.col(update_time))
-    parse_from = clock.midnight_alias(F.col(update_time)) if midnight else F.col(update_time)
-    staged = (df.withColumn(update_time, rewritten)
-              .withColumn("_parse_from", parse_from if midnight else F.col(update_time))
+    ut = F.col(update_time)
+    staged = (df.withColumn(update_time, clock.noon_alias(ut))
+              .withColumn("_parse_from", clock.midnight_alias(ut) if midnight else ut)
               .withColumns({"_clock": clock.repair_zero_hour(clock.extract_clock("_parse_from")),
-                            "time_zone": clock.extract_zone("_parse_from")})
-              .withColumn("time", clock.parse_clock("_clock"))
-              .withColumns({"_region": clock.zone_region("time_zone"),
-                            "_local": clock.local_clock(date, ts, "time")})
-              .withColumn("_utc", clock.local_to_utc("_local", "_region"))
-              .withColumn("time_mdt", clock.utc_to_mountain_clock("_utc")))
-    return staged.drop("_parse_from", "_clock", "_region", "_local", "_utc")
+                            "_zone": clock.extract_zone("_parse_from")}))
+    valid, hour24, minute = clock._clock_parts(F.col("_clock"))
+    staged = (staged.withColumns({"_valid": valid, "_hour": hour24, "_minute": minute})
+              .withColumn("_time", F.when(F.col("_valid"), clock.clock_text("_hour", "_minute")))
+              .withColumn("_local", F.when(F.col("_valid"), clock.local_wall(date, ts, "_hour", "_minute")))
+              .withColumn("_utc", clock.local_to_utc("_local", "_zone"))
+              .withColumn("_mdt", clock.seconds_clock(clock.mountain_seconds("_utc"))))
+    times = F.struct(F.col("_time").alias("time"), F.col("_zone").alias("time_zone"),
+                     F.col("_mdt").alias("time_mdt"))
+    return staged.select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.array(times)))
 
 
 def normalize_lanes(lanes: DataFrame, lineage: Sequence[str] = ("snapshot_ts", "port_ordinal"),
