@@ -1,25 +1,30 @@
 """Delay forecast per crossing lane, weekday and Mountain hour.
 
-The model is a table of means learnt with grouped aggregations: the mean
-delay of each (lane, weekday, hour) is shrunk towards the lane's hour-of-day
-mean in proportion to how few readings back it (empirical Bayes), with the
-lane's overall mean and then the global mean as fall-backs for unseen cells.
-Training and scoring are joins of aggregated tables, bounded by lanes x 168.
+Several simple models are tables of per-lane statistics learnt with grouped
+aggregations: the lane's mean or median delay for the hour of day, a
+weekday-hour mean shrunk towards the hour mean (empirical Bayes), and the
+hour mean over recent weeks only.  The model is chosen by its absolute error
+on the last weeks of the training period, then refitted on all of it.  Every
+step is an aggregation or a join of aggregated tables, bounded by lanes x 168.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions import coerce_int, feed_date, hour_of_day, normalize_key
+from lanewatch.session import checkpoint_root
 
 LANE = ["port_number", "name_key", "lane_type", "lane_subtype"]
 
 # Readings a weekday cell needs before its own mean outweighs the hour mean.
 PRIOR_READINGS = 8.0
+VALIDATION_DAYS = 14
+RECENT_DAYS = 28
 
 
 def forecast_rows(observations: DataFrame) -> DataFrame:
@@ -34,30 +39,98 @@ def forecast_rows(observations: DataFrame) -> DataFrame:
         .withColumn("weekday", F.dayofweek("day")))
 
 
-def fit_delay_model(train: DataFrame, prior: float = PRIOR_READINGS) -> dict[str, DataFrame]:
-    """Mean tables of the model: by lane-weekday-hour, lane-hour, lane, and overall."""
-    cell = train.groupBy(*LANE, "weekday", "hour_mdt").agg(
-        F.avg("delay").alias("cell_mean"), F.count("*").alias("cell_n"))
-    hour = train.groupBy(*LANE, "hour_mdt").agg(F.avg("delay").alias("hour_mean"))
+def _hour_table(train: DataFrame, stat: Column) -> DataFrame:
+    return train.groupBy(*LANE, "hour_mdt").agg(stat.alias("pred"))
+
+
+def _fallbacks(train: DataFrame) -> tuple[DataFrame, float]:
     lane = train.groupBy(*LANE).agg(F.avg("delay").alias("lane_mean"))
-    overall = train.agg(F.avg("delay").alias("overall_mean"))
-    return {"cell": cell, "hour": hour, "lane": lane, "overall": overall, "prior": prior}
+    overall = train.agg(F.avg("delay")).first()[0]
+    return lane, (overall if overall is not None else 0.0)
+
+
+def _score(targets: DataFrame, train: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    lane, overall = _fallbacks(train)
+    scored = targets.join(table, keys, "left").join(lane, LANE, "left")
+    pred = F.coalesce(F.col("pred"), F.col("lane_mean"), F.lit(overall))
+    return scored.withColumn("predicted_delay", F.greatest(pred, F.lit(0.0))).drop("pred", "lane_mean")
 
 
-def predict_delays(model: dict, targets: DataFrame) -> DataFrame:
-    """Predicted delay (>= 0) for (lane, weekday, hour_mdt) rows of `targets`."""
-    prior = F.lit(float(model["prior"]))
-    overall = model["overall"].first()[0]
-    scored = (targets.join(model["cell"], LANE + ["weekday", "hour_mdt"], "left")
-              .join(model["hour"], LANE + ["hour_mdt"], "left")
-              .join(model["lane"], LANE, "left"))
-    base = F.coalesce(F.col("hour_mean"), F.col("lane_mean"), F.lit(overall if overall is not None else 0.0))
-    n = F.coalesce(F.col("cell_n").cast("double"), F.lit(0.0))
-    blended = F.when(n > 0, (F.col("cell_mean") * n + base * prior) / (n + prior)).otherwise(base)
-    return scored.withColumn("predicted_delay", F.greatest(blended, F.lit(0.0)))
+def _hour_mean(train: DataFrame, targets: DataFrame) -> DataFrame:
+    return _score(targets, train, _hour_table(train, F.avg("delay")), LANE + ["hour_mdt"])
 
 
-def forecast_delays(observations: DataFrame, cutoff: dt.date) -> DataFrame:
+def _hour_median(train: DataFrame, targets: DataFrame) -> DataFrame:
+    return _score(targets, train, _hour_table(train, F.percentile_approx("delay", 0.5, 10_000)),
+                  LANE + ["hour_mdt"])
+
+
+def _recent_hour_mean(train: DataFrame, targets: DataFrame) -> DataFrame:
+    last = train.agg(F.max("day")).first()[0]
+    if last is None:
+        return _hour_mean(train, targets)
+    recent = train.where(F.col("day") > F.lit(last - dt.timedelta(days=RECENT_DAYS)))
+    table = _hour_table(recent, F.avg("delay"))
+    fallback = _hour_table(train, F.avg("delay")).withColumnRenamed("pred", "_all")
+    table = fallback.join(table, LANE + ["hour_mdt"], "left").select(
+        *LANE, "hour_mdt", F.coalesce("pred", "_all").alias("pred"))
+    return _score(targets, train, table, LANE + ["hour_mdt"])
+
+
+def _weekday_blend(train: DataFrame, targets: DataFrame) -> DataFrame:
+    cell = train.groupBy(*LANE, "weekday", "hour_mdt").agg(
+        F.avg("delay").alias("cell_mean"), F.count("*").alias("cell_n"))
+    hour = _hour_table(train, F.avg("delay")).withColumnRenamed("pred", "hour_mean")
+    prior = F.lit(PRIOR_READINGS)
+    n = F.col("cell_n").cast("double")
+    blended = (hour.join(cell, LANE + ["hour_mdt"], "left")
+               .select(*LANE, "weekday", "hour_mdt",
+                       F.when(n > 0, (F.col("cell_mean") * n + F.col("hour_mean") * prior) / (n + prior))
+                       .otherwise(F.col("hour_mean")).alias("pred"), "hour_mean"))
+    per_cell = blended.where(F.col("weekday").isNotNull()).drop("hour_mean")
+    scored = targets.join(per_cell, LANE + ["weekday", "hour_mdt"], "left")
+    hour_only = hour.withColumnRenamed("hour_mean", "_hour")
+    scored = scored.join(hour_only, LANE + ["hour_mdt"], "left").withColumn(
+        "pred", F.coalesce("pred", "_hour")).drop("_hour")
+    lane, overall = _fallbacks(train)
+    scored = scored.join(lane, LANE, "left")
+    pred = F.coalesce(F.col("pred"), F.col("lane_mean"), F.lit(overall))
+    return scored.withColumn("predicted_delay", F.greatest(pred, F.lit(0.0))).drop("pred", "lane_mean")
+
+
+MODELS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "hour_mean": _hour_mean,
+    "hour_median": _hour_median,
+    "recent_hour_mean": _recent_hour_mean,
+    "weekday_blend": _weekday_blend,
+}
+
+
+def _targets(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(*LANE, "date", "weekday", "hour_mdt")
+            .agg(F.avg("delay").alias("actual_delay")))
+
+
+def _mae(scored: DataFrame) -> float | None:
+    return scored.agg(F.avg(F.abs(F.col("predicted_delay") - F.col("actual_delay")))).first()[0]
+
+
+def choose_model(train: DataFrame, validation_days: int = VALIDATION_DAYS) -> str:
+    """The model with the lowest absolute error on the last days of `train`."""
+    last = train.agg(F.max("day")).first()[0]
+    if last is None:
+        return "hour_mean"
+    split = F.lit(last - dt.timedelta(days=validation_days - 1))
+    fit, held = train.where(F.col("day") < split), train.where(F.col("day") >= split)
+    if fit.isEmpty() or held.isEmpty():
+        return "hour_mean"
+    targets = _targets(held)
+    errors = {name: _mae(model(fit, targets)) for name, model in MODELS.items()}
+    scored = {k: v for k, v in errors.items() if v is not None}
+    return min(scored, key=scored.get) if scored else "hour_mean"
+
+
+def forecast_delays(observations: DataFrame, cutoff: dt.date, model: str | None = None) -> DataFrame:
     """Learn from rows dated before `cutoff`; forecast every lane-hour on or after it.
 
     One row per (lane, date, hour_mdt) on or after the cutoff with readings:
@@ -65,9 +138,11 @@ def forecast_delays(observations: DataFrame, cutoff: dt.date) -> DataFrame:
     """
     rows = forecast_rows(observations)
     cut = F.lit(cutoff).cast("date")
-    model = fit_delay_model(rows.where(F.col("day") < cut))
-    actual = (rows.where(F.col("day") >= cut)
-              .groupBy(*LANE, "date", "weekday", "hour_mdt")
-              .agg(F.avg("delay").alias("actual_delay")))
-    return (predict_delays(model, actual)
+    # Checkpointed to the shared folder: the model choice and the final fit
+    # read the training rows several times without recomputing them.
+    checkpoint_root(observations.sparkSession)
+    train = rows.where(F.col("day") < cut).checkpoint()
+    chosen = model or choose_model(train)
+    actual = _targets(rows.where(F.col("day") >= cut))
+    return (MODELS[chosen](train, actual)
             .select(*LANE, "date", "hour_mdt", "predicted_delay", "actual_delay"))
