@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.operators import reshape
 from lanewatch.session import checkpoint_root, run_folder
-from lanewatch.sources.feed import port_records
+from lanewatch.sources.feed import port_records, spread_pulls
 from lanewatch.sources.tables import read_table
 from lanewatch.schemas import LANE_COLUMNS, STANDARD_SLOTS
 
@@ -33,7 +33,7 @@ def pull_observations(pulls: DataFrame, keep: Sequence[str] = ("snapshot_ts",),
     pull row counts, redelivered copies included.
     """
     keep = list(keep)
-    records = port_records(pulls.select(*keep, "payload"), keep=keep)
+    records = port_records(spread_pulls(pulls.select(*keep, "payload")), keep=keep)
     lanes = reshape.lane_rows(records, keep=keep + ["port_ordinal"], with_slot=with_slot)
     lineage = keep + ["port_ordinal"] + (["slot"] if with_slot else [])
     ts = "snapshot_ts" if "snapshot_ts" in keep else None
