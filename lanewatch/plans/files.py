@@ -90,11 +90,19 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rewritten without exact duplicate rows, partitioned by UTC snapshot date.
 
+    Rows are range-partitioned on (snapshot date, snapshot_ts, port_ordinal):
+    exact duplicates share those values, so the de-duplication needs no second
+    shuffle, each task writes a contiguous run of dates (files grow with
+    dates plus tasks, not dates times tasks), and a date holding a large
+    share of the rows is split over several tasks by its timestamps.
+
     The rewrite is a new committed version; the old one stays readable until then.
     """
     from lanewatch.sinks.history import with_snapshot_date
     lanes = _lanes(spark, tables_dir)
-    distinct = with_snapshot_date(lanes.distinct())
+    distinct = (with_snapshot_date(lanes)
+                .repartitionByRange(PARTITION_COLUMN, "snapshot_ts", "port_ordinal")
+                .distinct())
     store = VersionedTables(spark, f"{run_folder(spark, 'history_dedup')}/history")
     store.publish(1, {"history": distinct}, partition_by={"history": [PARTITION_COLUMN]})
     return store.read("history").select(*lanes.columns)
@@ -174,8 +182,13 @@ def archive_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cell_counts(read_table(spark, tables_dir, "rss_archive"))
 
 
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+HISTORY_DEDUP_SQL = "SELECT DISTINCT * FROM lane_history"
+
+
 __all__ = [
     "archive_cell_counts", "backfill_history", "csv_export", "csv_scan_fallback",
     "history_append", "history_backfill", "history_csv_scan", "history_dedup", "local_file_run",
-    "raw_archive", "report_extract", "rss_archive_lanes",
+    "raw_archive", "report_extract", "rss_archive_lanes", "HISTORY_DEDUP_SQL",
 ]

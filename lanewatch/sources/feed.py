@@ -56,22 +56,6 @@ def pull_status(payload="payload") -> Column:
             .when(no_ports, F.lit("no_ports")))
 
 
-def spread_pulls(pulls: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Pulls spread over at least `min_partitions` tasks (default: the cluster's parallelism).
-
-    XML parsing costs CPU per byte, and a compact table of large documents can
-    come out of the scan in fewer partitions than there are cores.  Only then
-    are the pulls redistributed round-robin; a large table keeps its scan
-    partitioning and is not shuffled.  Streams are left as they are.
-    """
-    if pulls.isStreaming:
-        return pulls
-    target = min_partitions or pulls.sparkSession.sparkContext.defaultParallelism
-    if pulls.rdd.getNumPartitions() >= target:
-        return pulls
-    return pulls.repartition(target)
-
-
 def port_records(pulls: DataFrame, keep: Sequence[str] = ("snapshot_id", "snapshot_ts"),
                  payload: str = "payload") -> DataFrame:
     """One row per <port> child of each pull's root: `keep` columns, port_ordinal, port.

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from lanewatch.plans import audits, columns, dashboard, feed, state
+from lanewatch.plans import audits, columns, dashboard, feed, files, state
 from reference import compare, duckdb_tables
 
 CASES = {
@@ -61,6 +61,7 @@ CASES = {
     "merge_lanes": (state.merge_lanes, state.MERGE_LANES_SQL),
     "merge_lanes_legacy": (state.merge_lanes_legacy, state.MERGE_LANES_LEGACY_SQL),
     "clear_redundant_notices": (state.clear_redundant_notices, state.CLEAR_REDUNDANT_NOTICES_SQL),
+    "history_dedup": (files.history_dedup, files.HISTORY_DEDUP_SQL),
 }
 
 
