@@ -6,6 +6,7 @@ returns what it wrote, read back, so a round trip is checked by the result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,13 +153,17 @@ def local_file_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the merged legacy table read back from the CSV it wrote.
     """
     root = run_folder(spark, "local_file_run")
-    observations = pull_observations(read_pulls(spark, tables_dir))
-    csv_sink.write_csv(observations.select(*OBSERVATION_COLUMNS), f"{root}/observations", "header")
-    legacy = read_table(spark, tables_dir, "legacy_lanes")
-    ports = read_table(spark, tables_dir, "border_ports")
-    incoming = filter_resolved_ports(lookups.attach_port_ids(observations, ports))
-    merged = lane_ops.merge_lanes(legacy, incoming, LEGACY_MERGE_COLUMNS)
-    csv_sink.write_csv(merged, f"{root}/legacy_lanes", "header_null_marker")
+    # Both writes read the observations: keep the parsed pulls instead of parsing twice.
+    observations = pull_observations(read_pulls(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        csv_sink.write_csv(observations.select(*OBSERVATION_COLUMNS), f"{root}/observations", "header")
+        legacy = read_table(spark, tables_dir, "legacy_lanes")
+        ports = read_table(spark, tables_dir, "border_ports")
+        incoming = filter_resolved_ports(lookups.attach_port_ids(observations, ports))
+        merged = lane_ops.merge_lanes(legacy, incoming, LEGACY_MERGE_COLUMNS)
+        csv_sink.write_csv(merged, f"{root}/legacy_lanes", "header_null_marker")
+    finally:
+        observations.unpersist()
     return csv_sink.read_csv(spark, f"{root}/legacy_lanes", legacy.schema, "header_null_marker")
 
 

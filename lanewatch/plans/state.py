@@ -22,7 +22,7 @@ from lanewatch.operators.reshape import normalize_lanes
 from lanewatch.plans.feed import pull_observations, read_pulls
 from lanewatch.schemas import LANE_MERGE_COLUMNS, LEGACY_MERGE_COLUMNS
 from lanewatch.session import run_folder
-from lanewatch.sinks.history import append_history, read_history
+from lanewatch.sinks.history import append_history
 from lanewatch.sinks.versioned import VersionedTables
 from lanewatch.plans import sqltext as sql
 from lanewatch.sources.tables import read_table
@@ -94,7 +94,9 @@ def run_refresh(spark: SparkSession, pulls: DataFrame, seed: StateSeed, history_
     observations = pull_observations(pulls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_id = append_history(observations, history_path, env)
-        history_rows = 0 if append_id is None else read_history(spark, history_path, append_id).count()
+        # Counted from the persisted observations: reading the append back
+        # would list and scan the whole (ever-growing) history table.
+        history_rows = 0 if append_id is None else observations.count()
         counts = refresh_state(store, observations, seed)
     finally:
         observations.unpersist()
@@ -254,12 +256,16 @@ def replay_state_by_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = pulls.agg(F.min(pull_order())).first()[0]
     if first is None:
         return seed.lanes
+    folder = run_folder(spark, "replay_state_by_pull")
+    # The replay reads the observations in about ten branches (group events,
+    # lane events, notice intervals, ...); a reliable checkpoint parses the
+    # XML once instead of once per branch.
     observations = (pull_observations(pulls, keep=("snapshot_ts", "snapshot_id"))
-                    .withColumn(PULL, pull_order()))
+                    .withColumn(PULL, pull_order())).checkpoint()
     first_pull = F.struct(F.lit(first["ts"]).cast("bigint").alias("ts"),
                           F.lit(first["id"]).cast("bigint").alias("id"))
     groups, lanes = replay_pulls(observations, seed.ports, seed.groups, seed.lanes, first_pull)
-    store = VersionedTables(spark, f"{run_folder(spark, 'replay_state_by_pull')}/state")
+    store = VersionedTables(spark, f"{folder}/state")
     attempt = store.begin(1)
     attempt.write(GROUPS, groups.drop("first_ts") if "first_ts" in groups.columns else groups)
     written = attempt.write(LANES, lanes)
