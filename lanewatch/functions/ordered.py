@@ -24,10 +24,19 @@ def first_non_blank(value, *order) -> Column:
     return F.min(keyed)["v"]
 
 
-def last_non_blank(value, *order) -> Column:
-    """Value at the largest `order` among rows where it is not null or blank; untrimmed."""
+def last_non_blank_reading(value, *order) -> Column:
+    """The row with the largest `order` where `value` is not null or blank.
+
+    A struct of the order columns (o0, o1, ...) and the value (v); null when
+    no row has a value.  Keeping the order tells where the value came from.
+    """
     value = as_col(value)
     keyed = F.when(non_blank(value.cast("string")).isNotNull(),
                    F.struct(*[as_col(o).alias(f"o{i}") for i, o in enumerate(order)],
                             value.alias("v")))
-    return F.max(keyed)["v"]
+    return F.max(keyed)
+
+
+def last_non_blank(value, *order) -> Column:
+    """Value at the largest `order` among rows where it is not null or blank; untrimmed."""
+    return last_non_blank_reading(value, *order)["v"]

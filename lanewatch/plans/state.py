@@ -199,6 +199,17 @@ def merge_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish_one(spark, "merge_lanes", LANES, merged)
 
 
+def lane_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lane-state cells that merging all history readings changes, and the pull behind each.
+
+    One row per stored lane and changed merge column, with the old and new
+    value; read-only, so it can run before merge_lanes to review a refresh.
+    """
+    groups = read_table(spark, tables_dir, "crossing_groups")
+    return lane_ops.merge_changes(read_table(spark, tables_dir, "lane_state"),
+                                  _history_source(spark, tables_dir, groups))
+
+
 def merge_lanes_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy lane table after merging all history readings."""
     merged = lane_ops.merge_lanes(read_table(spark, tables_dir, "legacy_lanes"),
@@ -232,8 +243,8 @@ def table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [
     "attach_crossing_group_ids", "attach_port_ids", "build_crossing_groups",
     "clear_redundant_notices", "filter_resolved_ports", "groups_from_history", "match_crossing_groups",
-    "match_lane_keys", "merge_lanes", "merge_lanes_legacy", "refresh_cycle", "refresh_state",
-    "replay_state_by_pull", "run_refresh", "table_replace", "upsert_crossing_groups",
+    "lane_merge_audit", "match_lane_keys", "merge_lanes", "merge_lanes_legacy", "refresh_cycle",
+    "refresh_state", "replay_state_by_pull", "run_refresh", "table_replace", "upsert_crossing_groups",
 ]
 
 
@@ -383,6 +394,45 @@ SELECT l.* REPLACE ({', '.join(out)}) FROM {target} l LEFT JOIN n ON {match}"""
 
 MERGE_LANES_SQL = _merge_sql("lane_state", LANE_MERGE_COLUMNS, with_groups=True)
 
+
+def _merge_audit_sql(target: str, columns) -> str:
+    source = f"""SELECT n.*, g.id AS crossing_group_id FROM ({_NORMALIZED_WITH_PORTS}) n
+LEFT JOIN crossing_groups g ON n.port_id = g.port_id
+  AND {sql.normalize_key('n.crossing_name')} = {sql.normalize_key('g.crossing_name')}
+WHERE n.port_id IS NOT NULL"""
+    order = "{'t': snapshot_ts, 'o': port_ordinal}"
+    picks = []
+    for c in columns:
+        present = f"{c} IS NOT NULL" if c == "crossing_group_id" else sql.has_text(c)
+        picks.append(f"arg_max({{'t': snapshot_ts, 'o': port_ordinal, 'v': {c}}}, {order}) "
+                     f"FILTER (WHERE {present}) AS {c}")
+    keys = ", ".join([f"{sql.lane_key_part('crossing_name')} AS kc", "port_id AS kp",
+                      f"{sql.lane_key_part('lane_type')} AS kt", f"{sql.lane_key_part('lane_subtype')} AS ks"])
+    counts = {"lanes_open", "delay_minutes", "max_lanes"}
+    cells = []
+    for c in columns:
+        if c in counts:
+            merged = sql.coerce_int(f"coalesce(n.{c}.v, CAST(l.{c} AS VARCHAR))")
+        elif c == "crossing_group_id":
+            merged = f"coalesce(TRY_CAST(n.{c}.v AS BIGINT), l.{c})"
+        else:
+            merged = f"coalesce(n.{c}.v, l.{c})"
+        cells.append(f"{{'column_name': '{c}', 'old_value': CAST(l.{c} AS VARCHAR), "
+                     f"'new_value': CAST({merged} AS VARCHAR), 't': n.{c}.t, 'o': n.{c}.o}}")
+    match = (f"{sql.lane_key_part('l.crossing_name')} = n.kc AND l.port_id = n.kp "
+             f"AND {sql.lane_key_part('l.lane_type')} = n.kt AND {sql.lane_key_part('l.lane_subtype')} = n.ks")
+    return f"""
+WITH n AS (SELECT {keys}, {', '.join(picks)} FROM ({source}) GROUP BY ALL),
+m AS (SELECT l.port_id, l.crossing_name, l.lane_type, l.lane_subtype,
+             unnest([{', '.join(cells)}]) AS c
+      FROM {target} l LEFT JOIN n ON {match})
+SELECT port_id, crossing_name, lane_type, lane_subtype, c.column_name, c.old_value, c.new_value,
+       c.t AS from_snapshot_ts, c.o AS from_port_ordinal
+FROM m WHERE c.old_value IS DISTINCT FROM c.new_value"""
+
+
+LANE_MERGE_AUDIT_SQL = _merge_audit_sql("lane_state", LANE_MERGE_COLUMNS)
+
 MERGE_LANES_LEGACY_SQL = _merge_sql("legacy_lanes", LEGACY_MERGE_COLUMNS, with_groups=False)
 
 CLEAR_REDUNDANT_NOTICES_SQL = """

@@ -59,6 +59,7 @@ CASES = {
     "upsert_crossing_groups": (state.upsert_crossing_groups, state.UPSERT_CROSSING_GROUPS_SQL),
     "groups_from_history": (state.groups_from_history, state.GROUPS_FROM_HISTORY_SQL),
     "merge_lanes": (state.merge_lanes, state.MERGE_LANES_SQL),
+    "lane_merge_audit": (state.lane_merge_audit, state.LANE_MERGE_AUDIT_SQL),
     "merge_lanes_legacy": (state.merge_lanes_legacy, state.MERGE_LANES_LEGACY_SQL),
     "clear_redundant_notices": (state.clear_redundant_notices, state.CLEAR_REDUNDANT_NOTICES_SQL),
     "history_dedup": (files.history_dedup, files.HISTORY_DEDUP_SQL),
