@@ -76,15 +76,22 @@ def redelivered_pull_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_received(_pulls(spark, tables_dir))
 
 
-def late_pull_report(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 3600) -> DataFrame:
-    """Pulls received more than max_lag_seconds after they were taken."""
+def late_pulls(pulls: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
+    """Pulls received more than max_lag_seconds after they were taken, with the whole-second lag.
+
+    A row-by-row filter, so it runs the same on a table and on a stream.
+    """
     micros = F.unix_micros("received_ts") - F.unix_micros("snapshot_ts")
-    return (_pulls(spark, tables_dir)
-            .where(micros > F.lit(max_lag_seconds * 1_000_000))
+    return (pulls.where(micros > F.lit(max_lag_seconds * 1_000_000))
             .select("snapshot_id", "snapshot_ts", "received_ts",
                     F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("lag_seconds")))
 
 
+def late_pull_report(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 3600) -> DataFrame:
+    """Pulls received more than max_lag_seconds after they were taken."""
+    return late_pulls(_pulls(spark, tables_dir), max_lag_seconds)
+
+
 def _leaf_paths(ddl: str = PORT_DDL) -> list[str]:
     from pyspark.sql.types import StructType, _parse_datatype_string
     schema = _parse_datatype_string(ddl)
@@ -207,7 +214,8 @@ def snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "classify_pulls", "crossing_name_spellings", "feed_schema_drift",
-    "first_received", "history_duplicate_audit", "late_pull_report", "malformed_pull_quarantine",
+    "first_received", "history_duplicate_audit", "late_pull_report", "late_pulls",
+    "malformed_pull_quarantine",
     "port_dimension_duplicates", "redelivered_pull_dedup", "snapshot_completeness",
     "split_pulls", "unmatched_ports_report", "unparsed_update_times",
 ]
