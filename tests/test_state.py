@@ -108,6 +108,48 @@ def test_latest_non_blank_wins_across_pulls(spark):
     assert merged.update_time == "At 3:00 am MST"
 
 
+def test_merge_audit_names_each_changed_cell_and_its_pull(spark):
+    stored = spark.createDataFrame([stored_lane("passenger", "standard", 30, None)], LANE_DDL)
+    at = [dt.datetime(2025, 1, 1, h, tzinfo=dt.timezone.utc) for h in (1, 2, 3)]
+    rows = [(at[0], 0, "40", "At 1:00 am MST"), (at[2], 0, "", "At 3:00 am MST"),
+            (at[1], 1, "3.0", None), (at[1], 0, "12.5", "At 2:00 am MST"),
+            (at[0], 2, "30", "At 10:00 am MDT")]
+    incoming = spark.createDataFrame(
+        [(ts, o, 1, "North Bridge ", "passenger", "standard", d, u) for ts, o, d, u in rows],
+        "snapshot_ts timestamp, port_ordinal int, port_id bigint, crossing_name string, lane_type string, "
+        "lane_subtype string, delay_minutes string, update_time string")
+    audit = lane_ops.merge_changes(stored, incoming)
+    assert audit.columns == ["port_id", "crossing_name", "lane_type", "lane_subtype", "column_name",
+                             "old_value", "new_value", "from_snapshot_ts", "from_port_ordinal"]
+    got = sorted((r.column_name, r.old_value, r.new_value, r.from_snapshot_ts.replace(tzinfo=None),
+                  r.from_port_ordinal) for r in audit.collect())
+    naive = [t.replace(tzinfo=None) for t in at]
+    assert got == [("delay_minutes", "30", "3", naive[1], 1),
+                   ("update_time", "At 10:00 am MDT", "At 3:00 am MST", naive[2], 0)]
+
+
+def test_merge_audit_agrees_with_the_merge(spark, example):
+    seed, observations = example
+    incoming = lookups.attach_port_ids(observations, seed.ports).where(F.col("port_id").isNotNull())
+    key = ["lane_type", "lane_subtype"]
+    stored = {tuple(r[k] for k in key): r.asDict() for r in seed.lanes.collect()}
+    merged = {tuple(r[k] for k in key): r.asDict() for r in lane_ops.merge_lanes(seed.lanes, incoming).collect()}
+    changes = lane_ops.merge_changes(seed.lanes, incoming).collect()
+    assert changes
+    changed = set()
+    for r in changes:
+        lane_key = (r.lane_type, r.lane_subtype)
+        changed.add((lane_key, r.column_name))
+        value = merged[lane_key][r.column_name]
+        assert r.new_value == (None if value is None else str(value))
+        old = stored[lane_key][r.column_name]
+        assert r.old_value == (None if old is None else str(old))
+    for lane_key, row in merged.items():
+        for column, value in row.items():
+            if (lane_key, column) not in changed:
+                assert value == stored[lane_key][column], (lane_key, column)
+
+
 def test_clear_notices_is_idempotent(spark):
     lanes = spark.createDataFrame([
         (1, "a", "passenger", "standard", None, None, None, None, None, None, None, None, 7, " road work "),
