@@ -190,3 +190,12 @@ def test_port_lookup_is_null_safe_and_stripped(spark):
     assert got == [("Alder Gate", 1), ("Alder Gate", 3), ("alder gate", None)]
     nulls = [r.port_id for r in lookups.attach_port_ids(rows, ports).collect() if r.port_name is None]
     assert nulls == [2]
+
+
+def test_non_prod_refresh_skips_history_but_writes_state(spark, small_tables):
+    from lanewatch.plans.state import refresh_cycle
+    prod = {r.table_name: r.rows_written for r in refresh_cycle(spark, small_tables, env="prod").collect()}
+    dev = {r.table_name: r.rows_written for r in refresh_cycle(spark, small_tables, env="dev").collect()}
+    assert prod["history"] > 0 and dev["history"] == 0
+    assert dev["crossing_groups"] == prod["crossing_groups"] > 0
+    assert dev["lanes"] == prod["lanes"] > 0
