@@ -20,7 +20,7 @@ from lanewatch.schemas import (
     UPDATE_TIME_PATTERN,
 )
 from lanewatch.session import run_folder
-from lanewatch.sources.feed import parse_report, port_records, pull_status
+from lanewatch.sources.feed import port_records, pull_status
 from lanewatch.plans import sqltext as sql
 from lanewatch.sources.tables import read_table
 from lanewatch.functions.clock import extract_clock, noon_alias, parse_clock, repair_zero_hour

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewatch.operators import lanes as lane_ops
@@ -19,7 +18,7 @@ from lanewatch.plans.feed import pull_observations, read_pulls
 from lanewatch.schemas import LEGACY_MERGE_COLUMNS, LINEAGE_COLUMNS, OBSERVATION_COLUMNS
 from lanewatch.session import run_folder
 from lanewatch.sinks import csv_export as csv_sink
-from lanewatch.sinks.history import APPEND_ID, PARTITION_COLUMN, append_history, read_history
+from lanewatch.sinks.history import PARTITION_COLUMN, append_history, read_history
 from lanewatch.sinks.versioned import VersionedTables
 from lanewatch.sources import extracts
 from lanewatch.sources.archive import append_raw_archive
