@@ -72,3 +72,17 @@ def test_shuffle_width_does_not_change_the_result(spark, odd):
                 assert rows(run(odd["history"], odd)) == expected[job], (job, width)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_redelivered_pulls_reduce_the_same_way_under_any_layout(spark, data_dir):
+    from lanewatch.plans.audits import first_received
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    pulls = read_table(spark, path, "feed_snapshots")
+    expected = rows(first_received(pulls))
+    assert len(expected) == pulls.select("snapshot_id").distinct().count()
+    for name, layout in {"one_partition": lambda df: df.coalesce(1),
+                         "round_robin": lambda df: df.repartition(7),
+                         "latest_first": lambda df: df.orderBy(F.desc("received_ts"))}.items():
+        assert rows(first_received(layout(pulls))) == expected, name
