@@ -1 +1,72 @@
-"""The corpus pipeline."""
+"""From raw documents to training tokens, in five stages.
+
+Each stage takes (spark, docs, tables_dir) and returns the documents it keeps,
+with the columns they came with; the last returns their tokens.  `run` writes
+every stage's result to the shared folder and reads it back for the next.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lanewatch.llm.byte_bpe import decode_documents, encode_documents
+from lanewatch.llm.line_dedup import drop_repeated_lines
+from lanewatch.llm.mixing import mix_sources
+from lanewatch.llm.near_dedup import near_duplicates
+from lanewatch.llm.quality import fit_quality, select_quality
+from lanewatch.llm.scratch import Scratch
+from lanewatch.sources.tables import read_table
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents whose text is not likely to be of low quality."""
+    return select_quality(docs, fit_quality(docs, read_table(spark, tables_dir, "labels")))
+
+
+def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, each without the lines an earlier one holds; n_chars follows the text."""
+    shorter = drop_repeated_lines(docs, Scratch(spark, "pipeline_lines"))
+    if "n_chars" in docs.columns:
+        shorter = shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return shorter
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of every group of near duplicates."""
+    groups = near_duplicates(docs, Scratch(spark, "pipeline_near_copies"))
+    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents in an order that holds the sources at their target weights throughout."""
+    places = mix_sources(docs, Scratch(spark, "pipeline_mix")).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.min(F.struct("slot", "place")).alias("_place"))
+    return docs.join(places, docs["doc_id"] == F.col("_id"), "left").repartitionByRange("_place") \
+        .sortWithinPartitions("_place").select(*[docs[c] for c in docs.columns])
+
+
+def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """`doc_id, ids, n_tokens` and digests of the ids and of the text decoded from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return decode_documents(encode_documents(docs, path), path).drop("decoded")
+
+
+STAGES = [
+    ("quality classifier", keep_good),
+    ("line dedup", drop_lines),
+    ("near dedup", drop_near_copies),
+    ("source mixing", mix),
+    ("byte-level BPE", tokens),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents under `tables_dir` through all stages."""
+    scratch = Scratch(spark, "pipeline")
+    docs = read_table(spark, tables_dir, "documents")
+    for _, stage in STAGES:
+        docs = scratch.keep(stage(spark, docs, tables_dir))
+    return docs

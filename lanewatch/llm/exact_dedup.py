@@ -35,7 +35,8 @@ def exact_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
             F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id")).where("group_size > 1")
             .withColumn("next_group", F.monotonically_increasing_id()))
         alone, ended = F.col("group_size").isNull(), F.octet_length("rest") <= width
-        split = scratch.keep(keyed.join(groups, ["group", "digit"], "left").select(
+        # A sort-merge join at any size: adaptive execution splits its hot groups.
+        split = scratch.keep(keyed.join(groups.hint("merge"), ["group", "digit"], "left").select(
             "doc_id", "text_sha256", F.coalesce("keep_id", "doc_id").alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
             F.col("next_group").alias("group"),

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,33 +85,8 @@ class LineRuns:
             level.clear()
 
 
-def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for doc_id, text, drops in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "drops"))):
-            lines = text.encode().split(b"\n")
-            kept = lines
-            if drops:
-                drops = set(drops)
-                kept = [line for line in lines if line_hash(line) not in drops]
-            left = b"\n".join(kept)
-            rows.append((doc_id, len(lines), len(lines) - len(kept), left.decode(), hashlib.sha256(left).hexdigest()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(
-                zip(*rows) if rows else [[]] * 5,
-                [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()])],
-            names=["doc_id", "n_lines", "n_dropped", "kept_text", "kept_sha256"])
-
-
-def without_repeated_lines(docs: DataFrame, scratch: Scratch, batches: int = BATCHES) -> DataFrame:
-    """`doc_id, n_lines, n_dropped, kept_text, kept_sha256` for every row of `docs` (doc_id, text).
-
-    A line whose key has ten characters or more and occurs in several documents
-    stays only in the document with the smallest doc_id.  Lines repeated inside
-    one document share its fate.  Null and empty texts are one empty line.
-    Rows repeating a doc_id are one document; rows without one keep all their
-    lines and take none from others.  Other columns are ignored.
-    """
+def repeated_lines(docs: DataFrame, scratch: Scratch, batches: int = BATCHES) -> DataFrame:
+    """`doc_id, drops`: hashes of the lines that each document loses to an earlier one."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     lines = scratch.keep(texts.where("doc_id is not null").mapInArrow(_document_hashes, "doc_id bigint, line binary"))
     cuts = lines.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
@@ -122,6 +98,59 @@ def without_repeated_lines(docs: DataFrame, scratch: Scratch, batches: int = BAT
         if high is not None:
             batch = batch.where(F.col("doc_id") <= high)
         drops.append(batch.join(runs.merge(batch), "line").where("doc_id != owner").select("doc_id", "line"))
-    by_document = scratch.keep(reduce(DataFrame.union, drops).groupBy("doc_id").agg(
-        F.collect_set("line").alias("drops")))
-    return texts.join(by_document, "doc_id", "left").mapInArrow(_drop_lines, _KEPT)
+    return scratch.keep(reduce(DataFrame.union, drops).groupBy("doc_id").agg(F.collect_set("line").alias("drops")))
+
+
+def _kept_lines(text: str | None, drops: list[bytes] | None) -> tuple[list[bytes], int]:
+    """The lines that stay, and how many there were."""
+    lines = (text or "").encode().split(b"\n")
+    if drops is None or not len(drops):
+        return lines, len(lines)
+    gone = set(drops)
+    return [line for line in lines if line_hash(line) not in gone], len(lines)
+
+
+def without_repeated_lines(docs: DataFrame, scratch: Scratch, batches: int = BATCHES) -> DataFrame:
+    """`doc_id, n_lines, n_dropped, kept_text, kept_sha256` for every row of `docs` (doc_id, text).
+
+    A line whose key has ten characters or more and occurs in several documents
+    stays only in the document with the smallest doc_id.  Lines repeated inside
+    one document share its fate.  Null and empty texts are one empty line.
+    Rows repeating a doc_id are one document; rows without one keep all their
+    lines and take none from others.  Other columns are ignored.
+    """
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, n_lines, n_kept = [], [], []
+            for text, drops in zip(batch.column("text").to_pylist(), batch.column("drops").to_pylist()):
+                kept, n = _kept_lines(text, drops)
+                texts.append(b"\n".join(kept))
+                n_lines.append(n)
+                n_kept.append(len(kept))
+            lines = pa.array(n_lines, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), lines, pc.subtract(lines, pa.array(n_kept, pa.int64())),
+                 pa.array(texts, pa.binary()).cast(pa.string()),
+                 pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string())],
+                names=["doc_id", "n_lines", "n_dropped", "kept_text", "kept_sha256"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.join(repeated_lines(docs, scratch, batches), "doc_id", "left").mapInArrow(report, _KEPT)
+
+
+def drop_repeated_lines(docs: DataFrame, scratch: Scratch, batches: int = BATCHES) -> DataFrame:
+    """All rows and columns of `docs`, with the repeated lines gone from `text`."""
+    names = docs.columns
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts = [text if drops is None else b"\n".join(_kept_lines(text, drops)[0]).decode() for text, drops in
+                     zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist())]
+            columns = batch.columns[:-1]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    drops = repeated_lines(docs, scratch, batches).select(F.col("doc_id").alias("_id"), F.col("drops").alias("_drops"))
+    return docs.join(drops, docs["doc_id"] == F.col("_id"), "left").select(
+        *[docs[name] for name in names], "_drops").mapInArrow(shorten, docs.schema)
