@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Most encoded words a Python worker remembers; more are encoded afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 _NO_PAIR = 1 << 62
 
 _ENCODED = "doc_id bigint, ids binary, n_tokens bigint"

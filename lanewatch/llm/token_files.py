@@ -34,7 +34,7 @@ from lanewatch.llm.scratch import Scratch
 
 END_ID = 2
 FRAME_BYTES = 4 * 65_536
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 _SKIPPABLE, _INDEX, _SEEKABLE = 0x184D2A5E, 0x184D2A50, 0x8F92EAB1
 _NO_ID = -2**63
 _FILES = "path string, first_doc_id bigint, n_tokens bigint"

@@ -30,7 +30,7 @@ MIN_ENDINGS = 6
 MIN_FUZZY_LENGTH = 5
 WINDOW = 6
 THRESHOLD = 0.7
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 # Words that report speech, and words that address someone.
 REPORTING = frozenset("said says wrote called quote quoted term word slur insult dit écrit sagte schrieb dijo".split())
 ADDRESS = frozenset("you your you're u ur tu toi vous du dich ihr tú usted".split())
