@@ -58,33 +58,26 @@ def upsert_crossing_groups(stored: DataFrame, source: DataFrame) -> DataFrame:
         F.col("construction_notice").alias("_s_construction_notice"),
         F.col("operational_status").alias("_s_operational_status"),
         F.col("first_ts").alias("_s_first_ts"))
-    keyed = stored.withColumn("_key", normalize_key("crossing_name"))
+    keyed = stored.withColumns({"_key": normalize_key("crossing_name"), "_stored": F.lit(True)})
     cond = (keyed["port_id"] == src["_s_port_id"]) & (keyed["_key"] == src["_s_key"])
-    matched = src["_s_port_id"].isNotNull()
-    updates = {
-        "crossing_name": F.when(matched, F.col("_s_crossing_name")).otherwise(F.col("crossing_name")),
-        "hours": F.coalesce(F.col("_s_hours"), F.col("hours")),
-        "construction_notice": F.coalesce(F.col("_s_construction_notice"), F.col("construction_notice")),
-        "operational_status": F.coalesce(F.col("_s_operational_status"), F.col("operational_status")),
-    }
-    kept = (keyed.join(src, cond, "left")
-            .select(*[updates[c].cast(stored.schema[c].dataType).alias(c) if c in updates
-                      else F.col(c) for c in stored.columns]))
-
+    new, matched = F.col("_stored").isNull(), F.col("_s_port_id").isNotNull()
     max_id = stored.agg(F.max("id")).first()[0] or 0
-    new = src.join(keyed.select("port_id", "_key"),
-                   (src["_s_port_id"] == keyed["port_id"]) & (src["_s_key"] == keyed["_key"]),
-                   "left_anti")
-    order = Window.orderBy("_s_first_ts", "_s_port_id", "_s_key")
-    values = {
-        "id": (F.lit(max_id) + F.row_number().over(order)),
+    order = Window.partitionBy(new).orderBy("_s_first_ts", "_s_port_id", "_s_key")
+    inserts = {
+        "id": F.lit(max_id) + F.row_number().over(order),
         "port_id": F.col("_s_port_id"),
         "crossing_name": F.col("_s_crossing_name"),
         "hours": F.col("_s_hours"),
         "construction_notice": F.col("_s_construction_notice"),
         "operational_status": F.col("_s_operational_status"),
     }
-    inserted = new.select(*[
-        (values[c] if c in values else F.lit(None)).cast(stored.schema[c].dataType).alias(c)
-        for c in stored.columns])
-    return kept.unionByName(inserted)
+    updates = {
+        "crossing_name": F.when(matched, F.col("_s_crossing_name")).otherwise(F.col("crossing_name")),
+        "hours": F.coalesce(F.col("_s_hours"), F.col("hours")),
+        "construction_notice": F.coalesce(F.col("_s_construction_notice"), F.col("construction_notice")),
+        "operational_status": F.coalesce(F.col("_s_operational_status"), F.col("operational_status")),
+    }
+    # One full outer join gives updates and inserts, so the source is computed once.
+    return keyed.join(src, cond, "full_outer").select(*[
+        F.when(new, inserts.get(c, F.lit(None))).otherwise(updates.get(c, F.col(c)))
+        .cast(stored.schema[c].dataType).alias(c) for c in stored.columns])

@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions import lane_key_part, normalize_key, strip_ws
 
-# Largest dimension broadcast to every task.  A port or group row is well
-# under 1 KiB, so this bounds the broadcast at a few MiB.
+# Largest table broadcast to every task, by rows and by the bytes of its text.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` hinted for broadcast when it has at most `max_rows` rows, else unchanged.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """`df` hinted for broadcast when it is within both limits, else unchanged.
 
     The check reads at most max_rows + 1 rows, so it stays cheap on a large input.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    text = [F.coalesce(F.octet_length(F.col(name)), F.lit(0)).cast("long")
+            for name, kind in df.dtypes if kind in ("string", "binary")]
+    rows, size = df.limit(max_rows + 1).agg(
+        F.count("*"), F.coalesce(F.sum(sum(text, F.lit(0).cast("long"))), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def attach_port_ids(rows: DataFrame, ports: DataFrame, port_name: str = "port_name",

@@ -44,7 +44,10 @@ def _intervals(events: DataFrame, keys: list[str], value: str, start: Column,
     (keys, value) in force from `start` until the first change point.
     """
     order = Window.partitionBy(*keys).orderBy(PULL)
-    changes = events.select(*keys, F.col(value), F.col(PULL).alias("from_pull"),
+    # A value that a pull only repeats opens no interval of its own.
+    changes = (events.withColumns({"_nth": F.row_number().over(order), "_before": F.lag(value).over(order)})
+               .where((F.col("_nth") == 1) | ~F.col(value).eqNullSafe(F.col("_before"))))
+    changes = changes.select(*keys, F.col(value), F.col(PULL).alias("from_pull"),
                             F.lead(PULL).over(order).alias("to_pull"))
     if initial is None:
         return changes
@@ -68,7 +71,8 @@ def replay_pulls(observations: DataFrame, ports: DataFrame, stored_groups: DataF
     with_ports = lookups.attach_port_ids(observations, ports)
     resolved = filter_resolved_ports(with_ports)
     source = group_ops.build_crossing_groups(resolved, snapshot_ts=PULL)
-    groups = group_ops.upsert_crossing_groups(stored_groups, source)
+    # Read four times below: written once, to the shared checkpoint folder.
+    groups = group_ops.upsert_crossing_groups(stored_groups, source).checkpoint()
     incoming = lookups.attach_crossing_group_ids(resolved, groups)
 
     # The lane's group id over the pulls: stored id, then the latest non-blank incoming id.

@@ -19,8 +19,9 @@ from lanewatch.schemas import (
     STATUS_PENDING,
     UPDATE_TIME_PATTERN,
 )
+from lanewatch.operators.lookups import broadcast_if_small
 from lanewatch.session import run_folder
-from lanewatch.sources.feed import port_records, pull_status
+from lanewatch.sources.feed import port_records, with_pull_status
 from lanewatch.plans import sqltext as sql
 from lanewatch.sources.tables import read_table
 from lanewatch.functions.clock import extract_clock, noon_alias, parse_clock, repair_zero_hour
@@ -38,38 +39,42 @@ def _lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_pulls(pulls: DataFrame) -> DataFrame:
     """Pulls with `reason`: 'empty', 'malformed', 'no_ports', or null for usable pulls."""
-    return pulls.withColumn("reason", pull_status("payload"))
+    return with_pull_status(pulls)
 
 
-def split_pulls(pulls: DataFrame, quarantine_path: str, passed_path: str) -> None:
-    """Write unusable pulls (with their reason) and usable ones to two tables."""
-    classified = classify_pulls(pulls)
-    (classified.where(F.col("reason").isNotNull())
-     .select("snapshot_id", "received_ts", "reason")
-     .write.mode("errorifexists").parquet(quarantine_path))
-    (classified.where(F.col("reason").isNull()).drop("reason")
-     .write.mode("errorifexists").parquet(passed_path))
+def split_pulls(pulls: DataFrame, path: str) -> None:
+    """Write all pulls with their reason, the usable ones and the others in partitions of their own.
+
+    One write, so every pull is parsed once.
+    """
+    (classify_pulls(pulls).withColumn("usable", F.col("reason").isNull())
+     .write.mode("errorifexists").partitionBy("usable").parquet(path))
 
 
 def malformed_pull_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pulls that yield no port record, set aside with the reason; the rest pass on."""
-    root = run_folder(spark, "malformed_pull_quarantine")
-    split_pulls(_pulls(spark, tables_dir), f"{root}/quarantine", f"{root}/passed")
-    return spark.read.parquet(f"{root}/quarantine")
+    path = f"{run_folder(spark, 'malformed_pull_quarantine')}/pulls"
+    split_pulls(_pulls(spark, tables_dir), path)
+    return (spark.read.parquet(path).where(~F.col("usable"))
+            .select("snapshot_id", "received_ts", "reason"))
 
 
 def first_received(pulls: DataFrame) -> DataFrame:
     """One copy per snapshot_id: the one received first (equal times are interchangeable).
 
-    A max-over-struct aggregation, partial on the map side, so a pull
-    delivered many times is reduced before the shuffle.
+    Repeated ids are found without their payloads; only the pulls that have
+    them are then shuffled.
     """
+    repeated = broadcast_if_small(
+        pulls.groupBy(F.col("snapshot_id").alias("_id")).agg(F.count("*").alias("_n"))
+        .where("_n > 1").select("_id"))
+    same = F.col("snapshot_id").eqNullSafe(F.col("_id"))
     others = [c for c in pulls.columns if c not in ("snapshot_id", "received_ts")]
     pick = F.min(F.struct(F.col("received_ts"), *[F.col(c) for c in others])).alias("_p")
-    return (pulls.groupBy("snapshot_id").agg(pick)
-            .select("snapshot_id", *[F.col("_p")[c].alias(c) for c in pulls.columns
-                                     if c != "snapshot_id"])
-            .select(*pulls.columns))
+    reduced = (pulls.join(repeated, same, "left_semi").groupBy("snapshot_id").agg(pick)
+               .select("snapshot_id", *[F.col("_p")[c].alias(c) for c in pulls.columns
+                                        if c != "snapshot_id"]))
+    return pulls.join(repeated, same, "left_anti").unionByName(reduced)
 
 
 def redelivered_pull_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,9 +134,11 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = port_records(pulls, keep=["snapshot_ts"])
     latest = pulls.agg(F.max("snapshot_ts").alias("_latest"))
     leaves = _leaf_paths()
-    seen = records.select("snapshot_ts", F.explode(F.array(*[
-        F.when(F.col(f"port.{p}").isNotNull(), F.lit(p)) for p in leaves])).alias("element")
-    ).where(F.col("element").isNotNull())
+    # One row per pull says which leaves it holds, however many records it has.
+    per_pull = records.groupBy("snapshot_ts").agg(*[
+        F.max(F.col(f"port.{p}").isNotNull()).alias(f"_{i}") for i, p in enumerate(leaves)])
+    seen = per_pull.select("snapshot_ts", F.explode(F.array_compact(F.array(*[
+        F.when(F.col(f"_{i}"), F.lit(p)) for i, p in enumerate(leaves)]))).alias("element"))
     present = (seen.groupBy("element")
                .agg(F.countDistinct("snapshot_ts").alias("pulls"),
                     F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"))

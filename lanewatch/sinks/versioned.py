@@ -29,35 +29,42 @@ class VersionedTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _committed(self) -> dict[int, str]:
-        found: dict[int, str] = {}
+    def _attempts(self) -> dict[int, list[str]]:
+        """Folders by version, committed or not, from one listing."""
+        found: dict[int, list[str]] = {}
         for name in fs.list_names(self.spark, self.root):
-            if not name.startswith(_PREFIX):
-                continue
-            number = int(name[len(_PREFIX):].split("-", 1)[0])
-            if fs.exists(self.spark, f"{self.root}/{name}/{MARKER}"):
-                # Two committed attempts of one version hold equal data; take one stably.
-                if number not in found or name < found[number]:
-                    found[number] = name
+            if name.startswith(_PREFIX):
+                found.setdefault(int(name[len(_PREFIX):].split("-", 1)[0]), []).append(name)
         return found
 
+    def _committed(self, names: list[str]) -> str | None:
+        """The committed folder of one version; of two, which hold equal data, always the same."""
+        return next((name for name in sorted(names)
+                     if fs.exists(self.spark, f"{self.root}/{name}/{MARKER}")), None)
+
     def versions(self) -> list[int]:
-        return sorted(self._committed())
+        return sorted(v for v, names in self._attempts().items() if self._committed(names))
 
     def latest(self, before: int | None = None) -> int | None:
-        candidates = [v for v in self.versions() if before is None or v < before]
-        return max(candidates) if candidates else None
+        """The highest committed version (below `before`), looking from the newest down."""
+        attempts = self._attempts()
+        return next((v for v in sorted(attempts, reverse=True)
+                     if (before is None or v < before) and self._committed(attempts[v])), None)
 
     def path(self, table: str, version: int | None = None) -> str:
-        committed = self._committed()
-        version = max(committed) if version is None else version
-        return f"{self.root}/{committed[version]}/{table}"
+        attempts = self._attempts()
+        newest_first = sorted(attempts, reverse=True) if version is None else [version]
+        for number in newest_first:
+            folder = self._committed(attempts.get(number, []))
+            if folder:
+                return f"{self.root}/{folder}/{table}"
+        raise LookupError(f"no committed version of {table} under {self.root}")
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.path(table, version))
 
     def is_committed(self, version: int) -> bool:
-        return version in self._committed()
+        return self._committed(self._attempts().get(version, [])) is not None
 
     def begin(self, version: int) -> "Attempt":
         """Start writing `version`; nothing is visible until Attempt.commit()."""
@@ -70,9 +77,9 @@ class VersionedTables:
         A version already committed is left as it is (idempotent replay).
         Returns the folder of the committed attempt.
         """
-        committed = self._committed()
-        if version in committed:
-            return f"{self.root}/{committed[version]}"
+        committed = self._committed(self._attempts().get(version, []))
+        if committed:
+            return f"{self.root}/{committed}"
         attempt = self.begin(version)
         for name, df in tables.items():
             attempt.write(name, df, (partition_by or {}).get(name))

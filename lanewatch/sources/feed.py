@@ -17,43 +17,50 @@ from pyspark.sql.types import _parse_datatype_string
 
 from lanewatch.schemas import PORT_DDL, REPORT_DDL, XML_OPTIONS
 
-# Root element name, after an optional XML declaration, comments and a DOCTYPE.
-_ROOT_NAME = (
-    r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:[^-]|-[^-])*-->\s*|<!DOCTYPE[^>]*>\s*)*"
-    r"<([A-Za-z_][A-Za-z0-9_.:-]*)"
-)
+# White space, comments and processing instructions, allowed around the root.
+# Atomic groups: what one alternative has taken is never given back.
+_MISC = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*"
+_PROLOG = r"(?s)^(?>\s+|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>)*<"
+_ROOT_NAME = _PROLOG + r"([A-Za-z_][A-Za-z0-9_.:-]*)"
+
+
+def _text(payload) -> Column:
+    """The payload without a leading byte-order mark."""
+    payload = F.col(payload) if isinstance(payload, str) else payload
+    return F.ltrim(payload, F.lit("\ufeff"))
 
 
 def parse_report(payload) -> Column:
     """The pull parsed with the feed schema: struct<port: array, _corrupt_record>."""
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_xml(payload, REPORT_DDL, XML_OPTIONS)
+    return F.from_xml(_text(payload), REPORT_DDL, XML_OPTIONS)
 
 
-def _ends_with_root(payload: Column) -> Column:
-    """The document ends with its root element (nothing but white space or comments after it)."""
-    root = F.regexp_extract(payload, _ROOT_NAME, 1)
+def _is_one_document(payload) -> Column:
+    """Nothing but white space, comments and processing instructions follows the root element."""
+    text = _text(payload)
+    root = F.regexp_extract(text, _ROOT_NAME, 1)
     quoted = F.concat(F.lit(r"\Q"), root, F.lit(r"\E"))
-    closing = F.concat(F.lit("</"), quoted, F.lit(r"\s*>\s*(?:<!--(?:[^-]|-[^-])*-->\s*)*$"))
-    self_closed = F.concat(F.lit("^[^<]*(?:<[?!][^>]*>[^<]*)*<"), quoted, F.lit(r"(?:\s[^>]*)?/>\s*$"))
-    return (root != F.lit("")) & (F.regexp_like(payload, closing) | F.regexp_like(payload, self_closed))
+    self_closed = F.concat(F.lit(_PROLOG), quoted, F.lit(r"(?:\s[^>]*)?/>"))
+    closed = F.concat(F.lit("(?s)^(?>.*?</"), quoted, F.lit(r"\s*>)"))
+    element = F.when(F.regexp_like(text, self_closed), self_closed).otherwise(closed)
+    return (root != F.lit("")) & F.regexp_like(text, F.concat(element, F.lit(_MISC + r"\z")))
 
 
-def pull_status(payload="payload") -> Column:
-    """Why a pull yields no port record, or null when it yields at least one.
+def with_pull_status(pulls: DataFrame, payload: str = "payload") -> DataFrame:
+    """`pulls` with `reason`: why a pull yields no port record, or null when it yields at least one.
 
     'empty': null, '' or white space only; 'malformed': not one well-formed
     XML document (truncated, garbage, content after the root); 'no_ports':
     the root has no <port> child.
     """
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    report = parse_report(payload)
-    blank = payload.isNull() | (F.btrim(payload, F.lit(" \t\r\n")) == F.lit(""))
-    malformed = report.isNull() | report["_corrupt_record"].isNotNull() | ~_ends_with_root(payload)
+    report = F.col("_report")
+    blank = F.col(payload).isNull() | (F.btrim(_text(payload), F.lit(" \t\r\n")) == F.lit(""))
+    malformed = report.isNull() | report["_corrupt_record"].isNotNull() | ~_is_one_document(payload)
     no_ports = F.coalesce(F.size(report["port"]) <= 0, F.lit(True))
-    return (F.when(blank, F.lit("empty"))
-            .when(malformed, F.lit("malformed"))
-            .when(no_ports, F.lit("no_ports")))
+    reason = (F.when(blank, F.lit("empty")).when(malformed, F.lit("malformed"))
+              .when(no_ports, F.lit("no_ports")))
+    return (pulls.withColumn("_report", parse_report(payload))
+            .withColumn("reason", reason).drop("_report"))
 
 
 def port_records(pulls: DataFrame, keep: Sequence[str] = ("snapshot_id", "snapshot_ts"),
@@ -62,12 +69,14 @@ def port_records(pulls: DataFrame, keep: Sequence[str] = ("snapshot_id", "snapsh
 
     port_ordinal numbers the records of a pull from 0 in document order.  An
     empty or not well-formed payload yields no rows.  Every pull row counts,
-    redelivered copies included.
+    redelivered copies included.  The report has a column of its own, so that
+    its two uses share one parse.
     """
-    report = parse_report(F.col(payload))
-    well_formed = report["_corrupt_record"].isNull() & _ends_with_root(F.col(payload))
-    ports = F.when(well_formed, report["port"])
-    return pulls.select(*keep, F.posexplode(ports).alias("port_ordinal", "port"))
+    parsed = pulls.select(*keep, _is_one_document(payload).alias("_one"),
+                          parse_report(payload).alias("_report"))
+    well_formed = F.col("_report._corrupt_record").isNull() & F.col("_one")
+    ports = F.when(well_formed, F.col("_report.port"))
+    return parsed.select(*keep, F.posexplode(ports).alias("port_ordinal", "port"))
 
 
 def read_port_files(spark: SparkSession, path: str, row_tag: str = "port") -> DataFrame:
@@ -85,9 +94,14 @@ def read_port_files(spark: SparkSession, path: str, row_tag: str = "port") -> Da
             .withColumn("source_file", F.col("_metadata.file_name")))
 
 
-def read_pull_files(spark: SparkSession, path: str) -> DataFrame:
-    """Whole XML documents from files as pull rows: source_file, modified_ts, payload."""
+def read_pull_files(spark: SparkSession, path: str, collector: str = "files") -> DataFrame:
+    """Whole XML documents from files as pull rows, ready for a refresh.
+
+    A pull was taken when its file was last modified; its id is a hash of the
+    file's name.
+    """
+    taken = F.col("_metadata.file_modification_time")
     return (spark.read.text(path, wholetext=True)
-            .select(F.col("_metadata.file_name").alias("source_file"),
-                    F.col("_metadata.file_modification_time").alias("modified_ts"),
-                    F.col("value").alias("payload")))
+            .select(F.xxhash64(F.col("_metadata.file_name")).alias("snapshot_id"),
+                    taken.alias("snapshot_ts"), taken.alias("received_ts"),
+                    F.lit(collector).alias("collector"), F.col("value").alias("payload")))
