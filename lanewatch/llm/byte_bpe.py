@@ -19,9 +19,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewatch.llm.scratch import small_batches
+
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Most encoded words a Python worker remembers; more are encoded afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 120_000
 _NO_PAIR = 1 << 62
 
 _ENCODED = "doc_id bigint, ids binary, n_tokens bigint"
@@ -163,13 +165,11 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks_path)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = [bpe.encode(text or "") for text in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())],
-                    names=["doc_id", "ids", "n_tokens"])
+        for batch in small_batches(batches):
+            ids = [bpe.encode(text or "") for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())],
+                names=["doc_id", "ids", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, _ENCODED)
 
@@ -183,7 +183,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks_path)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column("ids").to_pylist()
             texts = [bpe.decode(i) for i in ids]
             yield pa.RecordBatch.from_arrays(

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.llm.scratch import Scratch
+from lanewatch.llm.scratch import Scratch, small_batches
 
 MIN_LINE_CHARS = 10
 BATCHES = 4
@@ -40,7 +40,7 @@ def line_hash(line: bytes) -> bytes | None:
 
 
 def _document_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         ids, hashes = [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             found = {line_hash(line) for line in text.encode().split(b"\n")} - {None}
@@ -120,7 +120,7 @@ def without_repeated_lines(docs: DataFrame, scratch: Scratch, batches: int = BAT
     lines and take none from others.  Other columns are ignored.
     """
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, n_lines, n_kept = [], [], []
             for text, drops in zip(batch.column("text").to_pylist(), batch.column("drops").to_pylist()):
                 kept, n = _kept_lines(text, drops)
@@ -143,7 +143,7 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, batches: int = BATCHE
     names = docs.columns
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             at = batch.schema.get_field_index("text")
             texts = [text if drops is None else b"\n".join(_kept_lines(text, drops)[0]).decode() for text, drops in
                      zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist())]

@@ -36,6 +36,13 @@ class Scratch:
 Columns = dict[str, np.ndarray]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 300) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that stay small also where texts are long."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Columns]:
     """The columns of each run of equal `key` values in a sorted stream of batches.
 

@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from lanewatch.llm.scratch import Scratch
+from lanewatch.llm.scratch import Scratch, small_batches
 
 END_ID = 2
 FRAME_BYTES = 4 * 65_536
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 _SKIPPABLE, _INDEX, _SEEKABLE = 0x184D2A5E, 0x184D2A50, 0x8F92EAB1
 _NO_ID = -2**63
 _FILES = "path string, first_doc_id bigint, n_tokens bigint"
@@ -42,26 +42,45 @@ _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 class WordTokenizer:
-    """A tokenizers model that never looks across white space, with its words remembered.
+    """A tokenizers model that splits at white space and between letters and signs.
 
     Such a model encodes the stretches between white space apart, so each
-    different one is encoded once.  Lower-casing A-Z first is safe for a model
-    that lower-cases itself.
+    different one is encoded once and remembered.  It lower-cases itself, so
+    lower-casing A-Z first changes nothing.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            self.model = Tokenizer.from_str(file.read())
-        self.model.encode_special_tokens = True
+            self.tokenizer = Tokenizer.from_str(file.read())
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.words: dict[bytes, bytes] = {}
 
+    def _letters(self, word: bytes) -> bytes:
+        """Ids of a word of a-z only: the model's own merges, without normalising and splitting."""
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = _packed([token.id for token in self.model.tokenize(word.decode())])
+        return ids
+
+    def _learn(self, new: set[bytes]) -> None:
+        others = []
+        for word in new:
+            if word.isalpha():
+                self._letters(word)
+            elif word[-1:] in (b".", b",") and word[:-1].isalpha():
+                self.words[word] = self._letters(word[:-1]) + self._letters(word[-1:])
+            else:
+                others.append(word)
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        self.words.update((word, _packed(ids.ids)) for word, ids in zip(others, encoded))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         split = [text.encode().lower().split() for text in texts]
-        new = list(set().union(*split).difference(self.words))
-        encoded = self.model.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.words.update((word, np.array(ids.ids, "<u4").tobytes()) for word, ids in zip(new, encoded))
+        new = set().union(*split).difference(self.words)
+        self._learn(new)
         ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > 100:
@@ -69,6 +88,10 @@ class WordTokenizer:
         return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a model file, kept for the life of a Python worker."""
@@ -162,13 +185,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, scratch
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, uri, writer = load_tokenizer(tokenizer_path), f"{folder}/{uuid.uuid4().hex}.tokens.zst", None
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                writer = writer or TokenFileWriter(uri)
-                encoded = tokenizer.encode([text or "" for text in part.column("text").to_pylist()])
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded):
-                    writer.add(doc_id, ids + end)
+        for batch in small_batches(batches):
+            writer = writer or TokenFileWriter(uri)
+            encoded = tokenizer.encode([text or "" for text in batch.column("text").to_pylist()])
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+                writer.add(doc_id, ids + end)
         if writer:
             writer.close()
             yield pa.RecordBatch.from_arrays(
