@@ -202,6 +202,25 @@ def lane_status_mix(lanes: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("rows")))
 
 
+def special_lane_savings(lanes: DataFrame) -> DataFrame:
+    """Minutes each special lane saves against the standard lane beside it, by Mountain hour of the pull.
+
+    Lanes are compared within one port record of one pull, where both report a
+    whole-number delay; records appended twice count once.
+    """
+    record = ["snapshot_ts", "port_ordinal", "port_number", "name_key", "lane_type"]
+    delays = (lanes.select("snapshot_ts", "port_ordinal", *lane_identity(), coerce_int("delay_minutes").alias("_d"))
+              .where(F.col("_d").isNotNull())
+              .groupBy(*record, "lane_subtype").agg(F.max("_d").alias("_d")))
+    standard = F.max(F.when(F.col("lane_subtype") == F.lit("standard"), F.col("_d"))).over(Window.partitionBy(*record))
+    pairs = (delays.withColumn("_saved", standard - F.col("_d"))
+             .where((F.col("lane_subtype") != F.lit("standard")) & F.col("_saved").isNotNull())
+             .withColumn("hour_mdt", F.floor(mountain_time_of_day("snapshot_ts") / 3600).cast("int")))
+    return (pairs.groupBy("port_number", "name_key", "lane_type", "lane_subtype", "hour_mdt")
+            .agg(F.count("*").alias("pairs"), F.avg("_saved").alias("mean_saved"),
+                 F.count_if(F.col("_saved") > 0).alias("faster")))
+
+
 def approx_delay_quantiles(observations: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of whole-number delay per lane and hour.
 

@@ -134,6 +134,16 @@ def notice_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.notice_timeline(read_lanes(spark, tables_dir))
 
 
+def reading_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lane's readings as a time series of true instants."""
+    return timeline.reading_series(normalize_lanes(read_lanes(spark, tables_dir)))
+
+
+def special_lane_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes saved by each special lane, by crossing and hour of day."""
+    return reports.special_lane_savings(read_lanes(spark, tables_dir))
+
+
 def delay_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.date | None = None,
                    holdout_days: int = 14) -> DataFrame:
     """Forecast each lane-hour of the days from `cutoff` on, learnt from the days before.

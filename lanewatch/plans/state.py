@@ -97,6 +97,8 @@ def run_refresh(spark: SparkSession, pulls: DataFrame, seed: StateSeed, history_
         # Counted from the persisted observations: reading the append back
         # would list and scan the whole (ever-growing) history table.
         history_rows = 0 if append_id is None else observations.count()
+        if append_id is None:
+            observations.show(5)  # outside production, a preview takes the place of the append
         counts = refresh_state(store, observations, seed)
     finally:
         observations.unpersist()
@@ -113,6 +115,27 @@ def refresh_cycle(spark: SparkSession, tables_dir: str, env: str = "prod") -> Da
                        f"{root}/history", VersionedTables(spark, f"{root}/state"), env)
 
 
+def refresh_cycle_dev(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A run outside production: history stays as it is; returns the state rows that change.
+
+    A refresh applied to its own result changes nothing, so the changed rows
+    are those of the new tables left over when the stored ones are taken away,
+    copies counted.
+    """
+    root, seed = run_folder(spark, "refresh_cycle_dev"), read_seed(spark, tables_dir)
+    store = VersionedTables(spark, f"{root}/state")
+    run_refresh(spark, read_pulls(spark, tables_dir), seed, f"{root}/history", store, env="dev")
+    known = seed.groups.select("id", F.lit("update").alias("action")).distinct()
+    groups = store.read(GROUPS).select(*seed.groups.columns).exceptAll(seed.groups).join(known, "id", "left") \
+        .withColumns({"table_name": F.lit(GROUPS), "action": F.coalesce("action", F.lit("insert"))})
+    lanes = store.read(LANES).select(*seed.lanes.columns).exceptAll(seed.lanes) \
+        .withColumns({"table_name": F.lit(LANES), "action": F.lit("update")})
+    return groups.unionByName(lanes, allowMissingColumns=True).select(
+        "table_name", "action", "id", "port_id", "crossing_name", "lane_type", "lane_subtype", "lanes_open",
+        "delay_minutes", "max_lanes", "time", "time_zone", "update_time", "operational_status", "hours",
+        "crossing_group_id", "construction_notice")
+
+
 # ------------------------------------------------------------------ lookups
 
 def _lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,6 +233,25 @@ def lane_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   _history_source(spark, tables_dir, groups))
 
 
+def seed_missing_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the lanes that history reports but lane state lacks; returns the added rows.
+
+    The new version of the lanes holds the stored rows as they are, and these.
+    """
+    stored = read_table(spark, tables_dir, "lane_state")
+    incoming = _history_source(spark, tables_dir, read_table(spark, tables_dir, "crossing_groups"))
+    attempt = VersionedTables(spark, f"{run_folder(spark, 'seed_missing_lanes')}/state").begin(1)
+    added = attempt.write("added_lanes", lane_ops.missing_lanes(stored, incoming))
+    attempt.write(LANES, stored.unionByName(added))
+    attempt.commit()
+    return added
+
+
+def lane_state_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old the delay shown for each stored lane is after merging all history readings."""
+    return lane_ops.lane_freshness(read_table(spark, tables_dir, "lane_state"), _history_source(spark, tables_dir, None))
+
+
 def merge_lanes_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy lane table after merging all history readings."""
     merged = lane_ops.merge_lanes(read_table(spark, tables_dir, "legacy_lanes"),
