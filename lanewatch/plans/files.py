@@ -71,15 +71,11 @@ def backfill_history(pulls: DataFrame, history_path: str, known_snapshots: DataF
 
 
 def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load pulls that history does not hold yet, once each; returns the appended rows.
-
-    Run twice: the second run must find nothing new.
-    """
+    """Load pulls that history does not hold yet, once each; returns the appended rows."""
     path = f"{run_folder(spark, 'history_backfill')}/history"
     pulls = read_pulls(spark, tables_dir)
     known = _lanes(spark, tables_dir).select("snapshot_ts")
     append_id = backfill_history(pulls, path, known)
-    backfill_history(pulls, path, known)
     columns = ["snapshot_ts", "port_ordinal", "port_number", "lane_type", "lane_subtype",
                "update_time", "delay_minutes", "lanes_open", "time_mdt"]
     if append_id is None:

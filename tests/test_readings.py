@@ -7,7 +7,7 @@ import pytest
 from lanewatch.operators import lanes as lane_ops
 from lanewatch.operators.reports import special_lane_savings
 from lanewatch.operators.timeline import reading_series
-from lanewatch.plans import state
+from lanewatch.plans import files, state
 
 LANE = ("240201", "North Bridge ", "passenger")
 
@@ -74,3 +74,10 @@ def test_a_run_outside_production_lists_changed_state_rows(spark, small_tables,
     assert not changed.isEmpty()
     assert changed.select(before.columns).intersect(before).isEmpty()
     assert changed.where("action = 'update'").count() <= before.count()
+
+
+def test_a_second_backfill_finds_nothing_new(spark, small_tables, tmp_path):
+    pulls = spark.read.parquet(f"{small_tables}/feed_snapshots.parquet")
+    none = pulls.select("snapshot_ts").limit(0)
+    assert files.backfill_history(pulls, f"{tmp_path}/history", none) is not None
+    assert files.backfill_history(pulls, f"{tmp_path}/history", none) is None
