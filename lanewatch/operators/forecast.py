@@ -1,19 +1,21 @@
 """Delay forecast per crossing lane, weekday and Mountain hour.
 
-Several simple models are tables of per-lane statistics learnt with grouped
-aggregations: the lane's mean or median delay for the hour of day, a
-weekday-hour mean shrunk towards the hour mean (empirical Bayes), and the
-hour mean over recent weeks only.  The model is chosen by its absolute error
-on the last weeks of the training period, then refitted on all of it.  Every
-step is an aggregation or a join of aggregated tables, bounded by lanes x 168.
+A lane's delay at an hour is its mean there, shrunk towards what the lane's
+overall level and the hour's usual share of it suggest; a few readings of an
+hour thus count for little, many for themselves.  Weekday-hour means, shrunk
+towards that forecast in turn, are used where they clearly did better on the
+last weeks of the training period.
+
+Readings are first reduced to one row per lane, date and hour.  All else works
+on those rows: training sums are windows over a lane, so lanes with null keys
+are lanes like any other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions import coerce_int, feed_date, hour_of_day, normalize_key
@@ -21,10 +23,12 @@ from lanewatch.session import checkpoint_root
 
 LANE = ["port_number", "name_key", "lane_type", "lane_subtype"]
 
-# Readings a weekday cell needs before its own mean outweighs the hour mean.
-PRIOR_READINGS = 8.0
+# Readings an hour, and a weekday's hour, need before their own mean outweighs the rest.
+HOUR_PRIOR = 3.0
+WEEKDAY_PRIOR = 8.0
 VALIDATION_DAYS = 14
-RECENT_DAYS = 28
+# Weekdays are used only if they lower the validation error to this share.
+WEEKDAY_GAIN = 0.98
 
 
 def forecast_rows(observations: DataFrame) -> DataFrame:
@@ -39,110 +43,63 @@ def forecast_rows(observations: DataFrame) -> DataFrame:
         .withColumn("weekday", F.dayofweek("day")))
 
 
-def _hour_table(train: DataFrame, stat: Column) -> DataFrame:
-    return train.groupBy(*LANE, "hour_mdt").agg(stat.alias("pred"))
+def daily_delays(rows: DataFrame) -> DataFrame:
+    """Sum and number of delays per lane, date and hour."""
+    return (rows.groupBy(*LANE, "date", "day", "weekday", "hour_mdt")
+            .agg(F.sum("delay").alias("total"), F.count("*").alias("n")))
 
 
-def _fallbacks(train: DataFrame) -> tuple[DataFrame, float]:
-    lane = train.groupBy(*LANE).agg(F.avg("delay").alias("lane_mean"))
-    overall = train.agg(F.avg("delay")).first()[0]
-    return lane, (overall if overall is not None else 0.0)
+def predict(daily: DataFrame, known: Column) -> DataFrame:
+    """The rows of `daily` that are not `known`, forecast from those that are.
 
-
-def _score(targets: DataFrame, train: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    lane, overall = _fallbacks(train)
-    scored = targets.join(table, keys, "left").join(lane, LANE, "left")
-    pred = F.coalesce(F.col("pred"), F.col("lane_mean"), F.lit(overall))
-    return scored.withColumn("predicted_delay", F.greatest(pred, F.lit(0.0))).drop("pred", "lane_mean")
-
-
-def _hour_mean(train: DataFrame, targets: DataFrame) -> DataFrame:
-    return _score(targets, train, _hour_table(train, F.avg("delay")), LANE + ["hour_mdt"])
-
-
-def _hour_median(train: DataFrame, targets: DataFrame) -> DataFrame:
-    return _score(targets, train, _hour_table(train, F.percentile_approx("delay", 0.5, 10_000)),
-                  LANE + ["hour_mdt"])
-
-
-def _recent_hour_mean(train: DataFrame, targets: DataFrame) -> DataFrame:
-    last = train.agg(F.max("day")).first()[0]
-    if last is None:
-        return _hour_mean(train, targets)
-    recent = train.where(F.col("day") > F.lit(last - dt.timedelta(days=RECENT_DAYS)))
-    table = _hour_table(recent, F.avg("delay"))
-    fallback = _hour_table(train, F.avg("delay")).withColumnRenamed("pred", "_all")
-    table = fallback.join(table, LANE + ["hour_mdt"], "left").select(
-        *LANE, "hour_mdt", F.coalesce("pred", "_all").alias("pred"))
-    return _score(targets, train, table, LANE + ["hour_mdt"])
-
-
-def _weekday_blend(train: DataFrame, targets: DataFrame) -> DataFrame:
-    cell = train.groupBy(*LANE, "weekday", "hour_mdt").agg(
-        F.avg("delay").alias("cell_mean"), F.count("*").alias("cell_n"))
-    hour = _hour_table(train, F.avg("delay")).withColumnRenamed("pred", "hour_mean")
-    prior = F.lit(PRIOR_READINGS)
-    n = F.col("cell_n").cast("double")
-    blended = (hour.join(cell, LANE + ["hour_mdt"], "left")
-               .select(*LANE, "weekday", "hour_mdt",
-                       F.when(n > 0, (F.col("cell_mean") * n + F.col("hour_mean") * prior) / (n + prior))
-                       .otherwise(F.col("hour_mean")).alias("pred"), "hour_mean"))
-    per_cell = blended.where(F.col("weekday").isNotNull()).drop("hour_mean")
-    scored = targets.join(per_cell, LANE + ["weekday", "hour_mdt"], "left")
-    hour_only = hour.withColumnRenamed("hour_mean", "_hour")
-    scored = scored.join(hour_only, LANE + ["hour_mdt"], "left").withColumn(
-        "pred", F.coalesce("pred", "_hour")).drop("_hour")
-    lane, overall = _fallbacks(train)
-    scored = scored.join(lane, LANE, "left")
-    pred = F.coalesce(F.col("pred"), F.col("lane_mean"), F.lit(overall))
-    return scored.withColumn("predicted_delay", F.greatest(pred, F.lit(0.0))).drop("pred", "lane_mean")
-
-
-MODELS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "hour_mean": _hour_mean,
-    "hour_median": _hour_median,
-    "recent_hour_mean": _recent_hour_mean,
-    "weekday_blend": _weekday_blend,
-}
-
-
-def _targets(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy(*LANE, "date", "weekday", "hour_mdt")
-            .agg(F.avg("delay").alias("actual_delay")))
-
-
-def _mae(scored: DataFrame) -> float | None:
-    return scored.agg(F.avg(F.abs(F.col("predicted_delay") - F.col("actual_delay")))).first()[0]
-
-
-def choose_model(train: DataFrame, validation_days: int = VALIDATION_DAYS) -> str:
-    """The model with the lowest absolute error on the last days of `train`."""
+    Adds `by_hour`, the forecast that ignores the weekday, and `by_weekday`.
+    """
+    def learnt(*keys: str) -> tuple[Column, Column]:
+        span = Window.partitionBy(*LANE, *keys)
+        return (F.coalesce(F.sum(F.when(known, F.col("total"))).over(span), F.lit(0.0)),
+                F.coalesce(F.sum(F.when(known, F.col("n"))).over(span), F.lit(0)))
+
+    lane_total, lane_n = learnt()
+    hour_total, hour_n = learnt("hour_mdt")
+    cell_total, cell_n = learnt("weekday", "hour_mdt")
+    rows = daily.withColumns({
+        "level": F.when(lane_n > 0, lane_total / lane_n), "hour_total": hour_total, "hour_n": hour_n,
+        "cell_total": cell_total, "cell_n": cell_n})
+    overall = daily.where(known).agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
+    # At most 24 rows: how the hour's delays compare with the levels of the lanes that report them.
+    shares = (rows.where(known).groupBy(F.col("hour_mdt").alias("_hour"))
+              .agg(F.try_divide(F.sum("total"), F.sum(F.col("level") * F.col("n"))).alias("share")))
+    usual = F.coalesce("level", F.lit(overall)) * F.coalesce("share", F.lit(1.0))
+    by_hour = (F.col("hour_total") + usual * HOUR_PRIOR) / (F.col("hour_n") + HOUR_PRIOR)
+    by_weekday = (F.col("cell_total") + F.col("by_hour") * WEEKDAY_PRIOR) / (F.col("cell_n") + WEEKDAY_PRIOR)
+    return (rows.where(~known).join(F.broadcast(shares), F.col("hour_mdt") == F.col("_hour"), "left")
+            .withColumn("by_hour", F.greatest(by_hour, F.lit(0.0)))
+            .withColumn("by_weekday", F.greatest(by_weekday, F.lit(0.0)))
+            .withColumn("actual_delay", F.col("total") / F.col("n")))
+
+
+def weekdays_help(train: DataFrame, validation_days: int = VALIDATION_DAYS) -> bool:
+    """Whether weekdays clearly lower the absolute error on the last days of `train`."""
     last = train.agg(F.max("day")).first()[0]
     if last is None:
-        return "hour_mean"
-    split = F.lit(last - dt.timedelta(days=validation_days - 1))
-    fit, held = train.where(F.col("day") < split), train.where(F.col("day") >= split)
-    if fit.isEmpty() or held.isEmpty():
-        return "hour_mean"
-    targets = _targets(held)
-    errors = {name: _mae(model(fit, targets)) for name, model in MODELS.items()}
-    scored = {k: v for k, v in errors.items() if v is not None}
-    return min(scored, key=scored.get) if scored else "hour_mean"
-
-
-def forecast_delays(observations: DataFrame, cutoff: dt.date, model: str | None = None) -> DataFrame:
+        return False
+    known = F.col("day") < F.lit(last - dt.timedelta(days=validation_days - 1))
+    error = lambda name: F.avg(F.abs(F.col(name) - F.col("actual_delay")))
+    by_hour, by_weekday = predict(train, known).agg(error("by_hour"), error("by_weekday")).first()
+    return by_hour is not None and by_weekday < WEEKDAY_GAIN * by_hour
+
+
+def forecast_delays(observations: DataFrame, cutoff: dt.date) -> DataFrame:
     """Learn from rows dated before `cutoff`; forecast every lane-hour on or after it.
 
     One row per (lane, date, hour_mdt) on or after the cutoff with readings:
     predicted_delay and actual_delay, the mean of its delays.
     """
-    rows = forecast_rows(observations)
-    cut = F.lit(cutoff).cast("date")
-    # Checkpointed to the shared folder: the model choice and the final fit
-    # read the training rows several times without recomputing them.
+    # Checkpointed to the shared folder: the validation and the forecast read
+    # the daily rows several times, the history once.
     checkpoint_root(observations.sparkSession)
-    train = rows.where(F.col("day") < cut).checkpoint()
-    chosen = model or choose_model(train)
-    actual = _targets(rows.where(F.col("day") >= cut))
-    return (MODELS[chosen](train, actual)
-            .select(*LANE, "date", "hour_mdt", "predicted_delay", "actual_delay"))
+    daily = daily_delays(forecast_rows(observations)).checkpoint()
+    known = F.col("day") < F.lit(cutoff)
+    chosen = "by_weekday" if weekdays_help(daily.where(known)) else "by_hour"
+    return predict(daily, known).select(
+        *LANE, "date", "hour_mdt", F.col(chosen).alias("predicted_delay"), "actual_delay")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.operators import reshape
-from lanewatch.session import checkpoint_root, run_folder
-from lanewatch.sources.feed import port_records
+from lanewatch.session import checkpoint_root
+from lanewatch.sources.feed import port_records, read_port_files
 from lanewatch.sources.tables import read_table
 from lanewatch.schemas import LANE_COLUMNS, STANDARD_SLOTS
 
@@ -131,22 +131,9 @@ def flatten_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.flatten_nested(xml_payload_parse(spark, tables_dir), column="port")
 
 
-def xml_port_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Port records read from XML files at any depth, one row per <port> element.
-
-    The pulls are first landed as XML files (one file per pull row, as a
-    collector would write them); the reader then finds <port> elements
-    wherever they are.  Rows carry the pull's snapshot_id from its folder.
-    """
-    from lanewatch.sources.feed import read_port_files
-    folder = f"{run_folder(spark, 'xml_port_scan')}/pulls"
-    pull_row = F.concat_ws("-", F.xxhash64(F.col("_metadata.file_path")).cast("string"),
-                           F.col("_metadata.row_index").cast("string"))
-    (read_pulls(spark, tables_dir).where(F.col("payload").isNotNull())
-     .select(F.col("payload").alias("value"), "snapshot_id", pull_row.alias("pull_row"))
-     .write.mode("errorifexists").partitionBy("snapshot_id", "pull_row").text(folder))
-    ports = read_port_files(spark, folder).drop("pull_row")
-    return reshape.flatten_nested(ports)
+def port_file_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Port records of the XML files under `folder`, at any depth, flattened; `source_file` names the pull."""
+    return reshape.flatten_nested(read_port_files(spark, folder))
 
 
 TABLE_SCAN_SQL = "SELECT id, port_name, border FROM border_ports"

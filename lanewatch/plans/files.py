@@ -124,21 +124,14 @@ def report_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extracts.typed_extract_rows(back)
 
 
-def _staged_extracts(spark: SparkSession, tables_dir: str, job: str) -> str:
-    folder = f"{run_folder(spark, job)}/decoded"
-    extracts.stage_extracts(read_table(spark, tables_dir, "extract_files"), folder)
-    return folder
-
-
 def csv_scan_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every CSV extract decoded (UTF-8, else Latin-1) and read as text fields."""
-    return extracts.scan_extracts(spark, _staged_extracts(spark, tables_dir, "csv_scan_fallback"))
+    return extracts.scan_extracts(read_table(spark, tables_dir, "extract_files"))
 
 
 def history_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed read of the extracts that have the observation header."""
-    rows = extracts.scan_extracts(spark, _staged_extracts(spark, tables_dir, "history_csv_scan"),
-                                  header_only=True)
+    rows = extracts.scan_extracts(read_table(spark, tables_dir, "extract_files"), header_only=True)
     return extracts.typed_extract_rows(rows.drop("encoding"))
 
 

@@ -94,14 +94,27 @@ def read_port_files(spark: SparkSession, path: str, row_tag: str = "port") -> Da
             .withColumn("source_file", F.col("_metadata.file_name")))
 
 
+# When a pull was taken, in UTC, within its file's name: 20250327T204359Z, with a fraction or without.
+_NAME_TIME = r"(\d{8}T\d{6}(?:\.\d{1,6})?)Z"
+
+
+def name_time(file_name) -> Column:
+    """The UTC time in a pull file's name, or null where it has none."""
+    stamp = F.regexp_extract(file_name, _NAME_TIME, 1)
+    whole, fraction = F.substring_index(stamp, ".", 1), F.regexp_extract(stamp, r"\.(\d+)$", 1)
+    seconds = F.unix_seconds(F.try_to_timestamp(F.concat(whole, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX")))
+    return F.timestamp_micros(seconds * 1_000_000 + F.rpad(fraction, 6, "0").cast("bigint"))
+
+
 def read_pull_files(spark: SparkSession, path: str, collector: str = "files") -> DataFrame:
     """Whole XML documents from files as pull rows, ready for a refresh.
 
-    A pull was taken when its file was last modified; its id is a hash of the
-    file's name.
+    The file's name says when the pull was taken (see name_time), so neither
+    copying nor touching a file changes its place among the others; a pull
+    without a time counts as older than all.  Its id is a hash of the name.
     """
-    taken = F.col("_metadata.file_modification_time")
-    return (spark.read.text(path, wholetext=True)
-            .select(F.xxhash64(F.col("_metadata.file_name")).alias("snapshot_id"),
-                    taken.alias("snapshot_ts"), taken.alias("received_ts"),
+    name = F.col("_metadata.file_name")
+    return (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+            .select(F.xxhash64(name).alias("snapshot_id"), name_time(name).alias("snapshot_ts"),
+                    F.col("_metadata.file_modification_time").alias("received_ts"),
                     F.lit(collector).alias("collector"), F.col("value").alias("payload")))

@@ -51,17 +51,35 @@ def test_extracts_decoded_with_fallback(spark):
     latin = (line(fields[:3] + ["\\N"] + fields[4:]) + "\r\n").encode("latin-1")
     files = spark.createDataFrame([(1, "a.csv", utf8), (2, "b.csv", latin)],
                                   "file_id bigint, file_name string, content binary")
-    folder = tempfile.mkdtemp(prefix="extracts-") + "/decoded"
-    extracts.stage_extracts(files, folder)
-    rows = {r.file_id: r for r in extracts.scan_extracts(spark, folder).collect()}
+    rows = {r.file_id: r for r in extracts.scan_extracts(files).collect()}
     assert rows[1].encoding == "utf-8" and rows[2].encoding == "latin-1"
     assert rows[1].port_name == "Río Port" and rows[2].port_name == "Río Port"
     assert rows[1].crossing_name == "A, B" and rows[2].crossing_name is None
     assert rows[1].construction_notice == "Line 1\nLine 2"
-    typed = extracts.typed_extract_rows(extracts.scan_extracts(spark, folder, header_only=True)).collect()
+    typed = extracts.typed_extract_rows(extracts.scan_extracts(files, header_only=True)).collect()
     assert [(r.file_id, r.port_number, r.delay_minutes, r.lanes_open) for r in typed] == [(1, 10401, 12, 3)]
 
 
+def test_extract_records_end_where_csv_ends_them(spark):
+    """Quoted headers, doubled quotes, quoted line breaks, blank lines, spaces and a last line without an end."""
+    quoted = ",".join(f'"{c}"' for c in OBSERVATION_COLUMNS)
+    rest = "," * 17
+    contents = {1: f'{quoted}\r\n"1","say ""hi"",\r\nthen go"{rest}\r\n\r\n2, x {rest}', 2: f"\\N,y{rest}\n", 3: "", 4: quoted,
+                5: f'{quoted}\n1,\\N{rest}\n', 6: f'3,5" wide{rest}\n4,z{rest}\n'}
+    files = spark.createDataFrame([(i, bytearray(c.encode())) for i, c in contents.items()],
+                                  "file_id bigint, content binary")
+    rows = extracts.scan_extracts(files).collect()
+    assert sorted(((r.file_id, r.port_number, r.border) for r in rows), key=str) == [
+        (1, "1", 'say "hi",\r\nthen go'), (1, "2", " x "), (2, None, "y"), (5, "1", "\\N"), (6, "3", '5" wide'), (6, "4", "z")]
+    assert {r.file_id for r in extracts.scan_extracts(files, header_only=True).collect()} == {1, 5}
+
+
+def test_a_long_extract_is_read_whole(spark):
+    line = "1," + '"a ""b""\n",' * 17 + "z\n"
+    files = spark.createDataFrame([(1, bytearray((line * 20_000).encode()))], "file_id bigint, content binary")
+    assert extracts.scan_extracts(files).where("time_mdt = 'z'").count() == 20_000
+
+
 def test_versions_publish_together(spark):
     store = VersionedTables(spark, tempfile.mkdtemp(prefix="versions-"))
     assert store.latest() is None

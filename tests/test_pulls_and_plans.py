@@ -11,10 +11,8 @@ from lanewatch.plans import feed
 from lanewatch.plans.audits import classify_pulls, first_received
 from lanewatch.plans.state import LANES, read_seed, run_refresh
 from lanewatch.sinks.versioned import VersionedTables
-from lanewatch.sources.extracts import decode_extracts
-from lanewatch.sources.feed import port_records, read_pull_files
+from lanewatch.sources.feed import name_time, port_records, read_pull_files
 from lanewatch.sources.rss import rss_cells
-from lanewatch.schemas import OBSERVATION_COLUMNS
 from lanewatch.streaming.landing import arrival_bounds, land_delivery
 
 PORT = "<port><port_number>240201</port_number><crossing_name>Lower Ferry Road</crossing_name></port>"
@@ -97,13 +95,6 @@ def test_few_but_huge_rows_are_not_broadcast(spark):
     assert not hinted(lookups.broadcast_if_small(rows, max_bytes=5000))
 
 
-def test_a_quoted_header_is_a_header(spark):
-    names = [",".join(OBSERVATION_COLUMNS), ",".join(f'"{c}"' for c in OBSERVATION_COLUMNS), "240201,x"]
-    files = spark.createDataFrame([(i, bytearray(f"{n}\n1,2\n".encode())) for i, n in enumerate(names)],
-                                  "file_id bigint, content binary")
-    assert {r.file_id: r.has_header for r in decode_extracts(files).collect()} == {0: True, 1: True, 2: False}
-
-
 def test_deliveries_hold_all_pulls_in_arrival_order(spark, small_tables, tmp_path):
     pulls = feed.read_pulls(spark, small_tables)
     bounds = arrival_bounds(pulls, 3)
@@ -115,18 +106,30 @@ def test_deliveries_hold_all_pulls_in_arrival_order(spark, small_tables, tmp_pat
     assert all(a[1] < b[0] for a, b in zip(parts, parts[1:]))
 
 
-def test_a_folder_of_pull_files_runs_through_a_refresh(spark, small_tables, tmp_path):
+def test_a_folder_of_pull_files_runs_like_the_stored_pulls(spark, small_tables, tmp_path):
     folder = tmp_path / "pulls"
-    folder.mkdir()
-    stored = feed.read_pulls(spark, small_tables).where("payload like '%</wait_report>%'").limit(3).collect()
-    for number, pull in enumerate(stored):
-        (folder / f"pull-{number}.xml").write_text(pull.payload, encoding="utf-8")
+    (folder / "again").mkdir(parents=True)
+    stored = feed.read_pulls(spark, small_tables).orderBy("snapshot_ts").limit(4)
+    for number, pull in enumerate(stored.withColumn("micros", F.unix_micros("snapshot_ts")).collect()):
+        taken = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=pull.micros)
+        name = f"pull-{taken:%Y%m%dT%H%M%S.%f}Z-{number}.xml"
+        (folder / name).write_text(pull.payload or "", encoding="utf-8")
+    (folder / "again" / name).write_text(pull.payload or "", encoding="utf-8")  # a second copy changes nothing
     pulls = read_pull_files(spark, str(folder))
-    assert pulls.columns == feed.PULL_COLUMNS and pulls.count() == len(stored)
-    store = VersionedTables(spark, str(tmp_path / "state"))
-    written = run_refresh(spark, pulls, read_seed(spark, small_tables), str(tmp_path / "history"), store)
-    counts = {r.table_name: r.rows_written for r in written.collect()}
-    assert counts["history"] > 0 and counts["lanes"] == store.read(LANES).count()
+    assert pulls.columns == feed.PULL_COLUMNS
+    lanes = []
+    for number, source in enumerate((pulls, stored)):
+        store = VersionedTables(spark, str(tmp_path / f"state-{number}"))
+        run_refresh(spark, source, read_seed(spark, small_tables), str(tmp_path / f"history-{number}"), store)
+        lanes.append(store.read(LANES))
+    assert lanes[0].exceptAll(lanes[1]).isEmpty() and lanes[1].exceptAll(lanes[0]).isEmpty()
+
+
+def test_pull_time_comes_from_the_file_name(spark):
+    names = ["pull-20250327T204359Z.xml", "x-20250327T204359.25Z-7.xml", "pull.xml", "20251327T204359Z.xml"]
+    files = spark.createDataFrame([(n,) for n in names], "name string")
+    assert [r[0] for r in files.select(F.unix_micros(name_time("name"))).collect()] == [
+        1743108239000000, 1743108239250000, None, None]
 
 
 def test_versions_are_found_from_the_newest_down(spark, tmp_path):

@@ -10,7 +10,7 @@ from lanewatch.operators.reshape import normalize_lanes
 from lanewatch.plans import dashboard
 
 
-def test_forecast_beats_or_ties_hour_mean_baseline(spark, tables):
+def test_forecast_beats_hour_mean_baseline(spark, tables):
     result = dashboard.delay_forecast(spark, tables).cache()
     assert result.where(F.col("predicted_delay") < 0).count() == 0
     rows = forecast.forecast_rows(normalize_lanes(dashboard.read_lanes(spark, tables)))
@@ -21,7 +21,25 @@ def test_forecast_beats_or_ties_hour_mean_baseline(spark, tables):
     joined = result.join(baseline, forecast.LANE + ["hour_mdt"]).agg(
         F.avg(F.abs(F.col("predicted_delay") - F.col("actual_delay"))).alias("model"),
         F.avg(F.abs(F.col("b") - F.col("actual_delay"))).alias("base")).first()
-    assert joined.model <= joined.base + 1e-9
+    assert joined.model < joined.base
+
+
+def test_forecast_learns_weekdays_only_where_they_matter(spark):
+    """Made-up delays of one lane: 60 minutes on Sundays and 10 otherwise, or 10 every day."""
+    def forecast_for(sunday):
+        start = dt.date(2025, 1, 5)  # a Sunday
+        days = [start + dt.timedelta(days=n) for n in range(70)]
+        rows = [(None, "Bridge", "passenger", "standard", f"{d.month}/{d.day}/{d.year}", "14:00:00",
+                 str(sunday if d.weekday() == 6 else 10)) for d in days]
+        observations = spark.createDataFrame(rows, "port_number string, crossing_name string, lane_type string, "
+                                             "lane_subtype string, date string, time_mdt string, delay_minutes string")
+        found = forecast.forecast_delays(observations, days[-7]).collect()
+        assert len(found) == 7
+        return {r.date: r.predicted_delay for r in found}
+
+    by_day = forecast_for(60)
+    assert by_day["3/9/2025"] > 35 and by_day["3/10/2025"] < 15
+    assert all(abs(delay - 10) < 1e-9 for delay in forecast_for(10).values())
 
 
 def test_approx_active_lanes_within_two_percent(spark, tables):
