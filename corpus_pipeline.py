@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps,
 with the columns they came with; the last returns their tokens.  `run` writes
 every stage's result to the shared folder and reads it back for the next.
+
+Files are not read back in the order they were written, so the mix gives every
+document a `mix_position`, which its tokens keep: sorted by it they are the mix.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.llm.byte_bpe import decode_documents, encode_documents
 from lanewatch.llm.line_dedup import drop_repeated_lines
-from lanewatch.llm.mixing import mix_sources
+from lanewatch.llm.mixing import BLOCK_CHARS, mix_sources
 from lanewatch.llm.near_dedup import near_duplicates
 from lanewatch.llm.quality import fit_quality, select_quality
 from lanewatch.llm.scratch import Scratch
@@ -41,17 +44,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents in an order that holds the sources at their target weights throughout."""
+    """All documents with their `mix_position`, in whose order the sources hold their target weights."""
+    position = F.col("slot") * BLOCK_CHARS + F.col("place")
     places = mix_sources(docs, Scratch(spark, "pipeline_mix")).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.min(F.struct("slot", "place")).alias("_place"))
-    return docs.join(places, docs["doc_id"] == F.col("_id"), "left").repartitionByRange("_place") \
-        .sortWithinPartitions("_place").select(*[docs[c] for c in docs.columns])
+        F.min(position).alias("mix_position"))
+    return docs.join(places, docs["doc_id"] == F.col("_id"), "left").repartitionByRange("mix_position") \
+        .sortWithinPartitions("mix_position").select(*[docs[c] for c in docs.columns], "mix_position")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """`doc_id, ids, n_tokens` and digests of the ids and of the text decoded from them."""
+    """`doc_id, ids, n_tokens, mix_position` and digests of the ids and of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return decode_documents(encode_documents(docs, path), path).drop("decoded")
+    carry = ["mix_position"]
+    return decode_documents(encode_documents(docs, path, carry), path, carry).drop("decoded")
 
 
 STAGES = [

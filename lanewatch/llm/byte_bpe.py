@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -156,8 +156,12 @@ def load(ranks_path: str) -> ByteBpe:
     return ByteBpe(read_ranks(ranks_path))
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """`doc_id, ids, n_tokens` for every row of `docs` (doc_id, text).
+def _carried(docs: DataFrame, carry: Sequence[str]) -> str:
+    return "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in carry)
+
+
+def encode_documents(docs: DataFrame, ranks_path: str, carry: Sequence[str] = ()) -> DataFrame:
+    """`doc_id, ids, n_tokens` and the columns `carry` for every row of `docs` (doc_id, text).
 
     `ids` are little-endian unsigned 32-bit integers.  Null and empty texts have
     no ids.  Repeated rows and null doc_ids are encoded as they are.  Other
@@ -168,18 +172,19 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
         for batch in small_batches(batches):
             ids = [bpe.encode(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())],
-                names=["doc_id", "ids", "n_tokens"])
+                [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()),
+                 *[batch.column(name) for name in carry]], names=["doc_id", "ids", "n_tokens", *carry])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, _ENCODED)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carry).mapInArrow(
+        encode, _ENCODED + _carried(docs, carry))
 
 
-def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """The rows of `encoded` (doc_id, ids, n_tokens) with also `ids_sha256`, `decoded` and `decoded_sha256`.
+def decode_documents(encoded: DataFrame, ranks_path: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of `encoded` (doc_id, ids, n_tokens, `carry`) with also `ids_sha256`, `decoded` and `decoded_sha256`.
 
     `decoded` are bytes: exactly those that were encoded.
     """
-    names = ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded", "decoded_sha256"]
+    names = ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded", "decoded_sha256", *carry]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks_path)
@@ -189,7 +194,9 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("ids"), batch.column("n_tokens"),
                  pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()), pa.array(texts, pa.binary()),
-                 pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())], names=names)
+                 pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string()),
+                 *[batch.column(name) for name in carry]], names=names)
 
     return encoded.mapInArrow(
-        decode, "doc_id bigint, ids binary, n_tokens bigint, ids_sha256 string, decoded binary, decoded_sha256 string")
+        decode, "doc_id bigint, ids binary, n_tokens bigint, ids_sha256 string, decoded binary, decoded_sha256 string"
+        + _carried(encoded, carry))
