@@ -38,8 +38,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    groups = near_duplicates(docs, Scratch(spark, "pipeline_near_copies"))
+    """One document of every group of texts that share 80% of their five-word shingles."""
+    groups = near_duplicates(docs, Scratch(spark, "pipeline_near_copies"), threshold_percent=80)
     return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
