@@ -5,7 +5,9 @@ with the columns they came with; the last returns their tokens.  `run` writes
 every stage's result to the shared folder and reads it back for the next.
 
 Files are not read back in the order they were written, so the mix gives every
-document a `mix_position`, which its tokens keep: sorted by it they are the mix.
+document its `mix_positions`, which its tokens keep: one row for each position,
+sorted by it, is the mix.  Small sources come several times, so that the weights
+hold to the end, but their documents are stored and encoded once.
 """
 
 from __future__ import annotations
@@ -44,18 +46,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their `mix_position`, in whose order the sources hold their target weights."""
+    """All documents with their `mix_positions`, in whose order the sources hold their target weights throughout."""
     position = F.col("slot") * BLOCK_CHARS + F.col("place")
-    places = mix_sources(docs, Scratch(spark, "pipeline_mix")).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.min(position).alias("mix_position"))
-    return docs.join(places, docs["doc_id"] == F.col("_id"), "left").repartitionByRange("mix_position") \
-        .sortWithinPartitions("mix_position").select(*[docs[c] for c in docs.columns], "mix_position")
+    places = mix_sources(docs, Scratch(spark, "pipeline_mix"), repeat=True).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.sort_array(F.collect_list(position)).alias("mix_positions"))
+    first = F.get("mix_positions", F.lit(0))
+    return docs.join(places, docs["doc_id"] == F.col("_id"), "left").repartitionByRange(first) \
+        .sortWithinPartitions(first).select(*[docs[c] for c in docs.columns], "mix_positions")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """`doc_id, ids, n_tokens, mix_position` and digests of the ids and of the text decoded from them."""
+    """`doc_id, ids, n_tokens, mix_positions` and digests of the ids and of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    carry = ["mix_position"]
+    carry = ["mix_positions"]
     return decode_documents(encode_documents(docs, path, carry), path, carry).drop("decoded")
 
 

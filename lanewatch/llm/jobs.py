@@ -45,8 +45,8 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's slot in a mix of the sources that lifts the small ones."""
-    return mix_sources(read_table(spark, tables_dir, "documents"), Scratch(spark, "source_mix"))
+    """Every document's slots in a mix of the sources that lifts the small ones from start to end."""
+    return mix_sources(read_table(spark, tables_dir, "documents"), Scratch(spark, "source_mix"), repeat=True)
 
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

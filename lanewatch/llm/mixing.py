@@ -9,11 +9,16 @@ away from its share.
 Weights are whole parts of a cycle, so the schedule repeats: one cycle is worked
 out once, and block i of any source then has its slot by arithmetic alone.
 Nothing runs through the corpus in order.
+
+Sources run out at different times.  With `repeat`, one that has run out starts
+again in a further pass, so the weights hold until every document has had its
+place; without it they hold until the first source runs out.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -72,14 +77,17 @@ def fair_cycle(shares: Mapping[str, int]) -> list[str]:
 
 
 def mix_sources(docs: DataFrame, scratch: Scratch, weights: Mapping[str, float] | None = None,
-                block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """`doc_id, source, block, slot, place` for every row of `docs` (doc_id, text, source).
+                block_chars: int = BLOCK_CHARS, repeat: bool = False) -> DataFrame:
+    """`doc_id, source, block, slot, place, pass` for every row of `docs` (doc_id, text, source).
 
     Sorting by (slot, place) gives the mix.  `weights` are target shares of the
     text by source; by default they are the square roots of the sources' sizes,
     which lifts small sources.  A source without a weight gets the smallest
-    given one.  No document is dropped or repeated: when a source has run out,
-    its slots fall away and the others keep their proportions.
+    given one.  Pass 0 places every document once.  When a source has run out,
+    its slots fall away and the others keep their proportions; with `repeat` its
+    documents come again in passes 1, 2, ... until the slowest source has ended
+    pass 0.  A small source of large weight comes often.  A source without any
+    text has nothing to repeat.
 
     Documents are taken in a fixed random order within their source.  A document
     belongs to the block in which it begins; one longer than a block fills the
@@ -95,8 +103,10 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights: Mapping[str, float]
     # that holds most rows.
     buckets = max(1, rows.count() // BUCKET_ROWS)
     rows = rows.withColumn("bucket", F.floor(F.col("order") / (2.0**63 / buckets)))
-    sizes = scratch.keep(rows.groupBy("source", "bucket").agg(F.sum("chars").alias("chars")))
-    totals = {row.source: row.chars for row in sizes.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
+    sizes = scratch.keep(rows.groupBy("source", "bucket").agg(F.sum("chars").alias("chars"), F.count("*").alias("docs")))
+    sums = sizes.groupBy("source").agg(F.sum("chars").alias("chars"), F.sum("docs").alias("docs")).collect()
+    totals = {row.source: row.chars for row in sums}
+    blank = {row.source for row in sums if row.chars == row.docs}
     if weights is None:
         weights = {source: chars**0.5 for source, chars in totals.items()}
     least = min((w for w in weights.values() if w > 0), default=1.0)
@@ -110,18 +120,27 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights: Mapping[str, float]
     same = F.col("rows.source").eqNullSafe(F.col("starts.source")) & (F.col("rows.bucket") == F.col("starts.bucket"))
     placed = rows.alias("rows").join(starts.alias("starts"), same).select(
         "doc_id", "rows.source", (F.col("bucket_start") + F.col("before")).alias("start"))
-    placed = placed.withColumn("block", F.floor(F.col("start") / block_chars))
 
     # One row per source: its share and the slots of its blocks in a cycle.
     cycle = fair_cycle(shares)
     slots: dict = {source: [] for source in shares}
     for slot, source in enumerate(cycle):
         slots[source].append(slot)
-    plan = scratch.spark.createDataFrame([(s, at) for s, at in slots.items()], "source string, slots array<int>")
+    last = {source: (chars - 1) // block_chars for source, chars in totals.items()}
+    end = max((last[s] // len(at) * len(cycle) + at[last[s] % len(at)] + 1 for s, at in slots.items()), default=0)
+    # The text that a source needs to fill its slots before the end.
+    room = {s: (end // len(cycle) * len(at) + bisect_left(at, end % len(cycle))) * block_chars
+            if repeat and s not in blank else totals[s] for s, at in slots.items()}
+    plan = scratch.spark.createDataFrame([(s, at, totals[s], room[s]) for s, at in slots.items()],
+                                         "name string, slots array<int>, chars bigint, room bigint")
     share = F.size("slots")
-    return placed.join(F.broadcast(plan.withColumnRenamed("source", "name")),
-                       F.col("source").eqNullSafe(F.col("name"))).select(
+    passes = F.sequence(F.lit(0).cast("long"), F.expr("(room - 1 - start) div chars"))
+    placed = placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))) \
+        .select("doc_id", "source", "start", "slots", "chars", F.explode(passes).alias("pass")) \
+        .withColumn("start", F.col("start") + F.col("pass") * F.col("chars")) \
+        .withColumn("block", F.floor(F.col("start") / block_chars))
+    return placed.select(
         "doc_id", "source", "block",
         (F.floor(F.col("block") / share) * len(cycle) + F.get("slots", (F.col("block") % share).cast("int")))
         .cast("long").alias("slot"),
-        (F.col("start") % block_chars).alias("place"))
+        (F.col("start") % block_chars).alias("place"), "pass")

@@ -113,3 +113,17 @@ def test_mix_places_every_document_once_near_its_target(spark, scratch):
         seen[row.source] += 1
         assert abs(seen["small"] - n / 4) < 25
     assert mix_sources(docs.limit(0), scratch).count() == 0
+
+
+def test_repeated_passes_hold_the_weights_to_the_end(spark, scratch):
+    rows = [(i, "x" * 99, "big" if i % 10 else "small") for i in range(4000)] + [(9000, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mix_sources(docs, scratch, {"big": 3, "small": 1}, block_chars=1000, repeat=True).collect()
+    mixed.sort(key=lambda r: (r.slot, r.place))
+    assert sorted(r.doc_id for r in mixed if r["pass"] == 0) == sorted(r[0] for r in rows)
+    assert len({(r.doc_id, r["pass"]) for r in mixed}) == len(mixed)
+    assert [r["pass"] for r in mixed if r.doc_id == 0] == [0, 1, 2]
+    texts = [r.source for r in mixed if r.source]
+    for end in range(100, len(texts), 100):
+        # The source without text takes part of the weights, but no room.
+        assert abs(texts[:end].count("small") - end / 4) < 25
