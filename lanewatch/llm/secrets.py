@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 FIT_ROWS = 20_000
 DICTIONARY_WORDS = 300
 CONTEXT_CHARS = 40
+STRIDE = 200
 CANDIDATE = (r"(?<![A-Za-z0-9+/_\-])(?:(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}|[A-Z0-9]{16,})"
              r"(?![A-Za-z0-9+/_\-])")
 # Words beside a credential, and words beside other long identifiers.
@@ -79,26 +80,51 @@ def fit_forest(labelled: DataFrame, dictionary: list[str], fit_rows: int = FIT_R
         _vectors(rows, dictionary))
 
 
+def _occurrences(text: Column) -> Column:
+    """An array of `position, candidate, before, after`, one for each occurrence of a candidate in `text`.
+
+    The text is split at its candidates; a position is the length of all that
+    stands before.  Lengths are added up by runs of STRIDE, so a text of many
+    candidates does not add all of them for each.
+    """
+    parts = F.arrays_zip(F.split(text, CANDIDATE, -1).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("candidate"))
+    size = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["candidate"]), F.lit(0))
+    total = lambda sizes: F.aggregate(sizes, F.lit(0), lambda a, b: a + b)
+    joined = lambda some: F.array_join(F.transform(some, lambda p: F.concat(p["gap"], F.coalesce(p["candidate"], F.lit("")))), "")
+    # Each array is bound to a name by a transform of one element, so it is worked out once.
+    bind = lambda value, body: F.flatten(F.transform(F.array(value), body))
+
+    def located(parts: Column, sizes: Column, runs: Column) -> Column:
+        def one(part: Column, i: Column) -> Column:
+            run = F.floor(i / STRIDE).cast("int")
+            start = total(F.slice(runs, F.lit(1), run)) + total(F.slice(sizes, run * STRIDE + 1, i % STRIDE))
+            near = F.greatest(F.lit(0), i - CONTEXT_CHARS)
+            before = F.concat(joined(F.slice(parts, near + 1, i - near)), part["gap"])
+            after = joined(F.slice(parts, i + 2, F.lit(CONTEXT_CHARS)))
+            return F.struct((start + F.length(part["gap"]) + 1).alias("position"), part["candidate"].alias("candidate"),
+                            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
+                            F.left(after, F.lit(CONTEXT_CHARS)).alias("after"))
+        return F.filter(F.transform(parts, one), lambda found: found["candidate"].isNotNull())
+
+    runs = lambda sizes: F.transform(F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / STRIDE).cast("int")),
+                                     lambda run: total(F.slice(sizes, run * STRIDE + 1, F.lit(STRIDE))))
+    return bind(parts, lambda p: bind(F.transform(p, size), lambda s: bind(runs(s), lambda r: located(p, s, r))))
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """`doc_id, position, candidate, before, after` of every different candidate of each row of `docs`.
+    """`doc_id, position, candidate, before, after` of every occurrence of a candidate in each row of `docs`.
 
-    `position` counts characters from 1, at the candidate's first occurrence.
+    `position` counts characters from 1.
     """
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.explode(found).alias("candidate"))
-    at = F.expr("instr(text, candidate)")
-    rows = rows.withColumn("position", at)
-    start = F.greatest(F.lit(1), F.col("position") - CONTEXT_CHARS)
-    return rows.select(
-        "doc_id", "position", "candidate", F.substring("text", start, F.col("position") - start).alias("before"),
-        F.substring("text", F.col("position") + F.length("candidate"), F.lit(CONTEXT_CHARS)).alias("after"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.inline(_occurrences(F.col("text"))))
 
 
 def scan_secrets(docs: DataFrame, forest: Model, dictionary: list[str]) -> DataFrame:
     """`doc_id, position, candidate, probability, is_secret` for every candidate in `docs` (doc_id, text).
 
-    Null and empty texts have no candidates; one that a text repeats counts
-    once.  Repeated rows and null doc_ids are scanned as they are.  Other
+    Null and empty texts have no candidates; one that a text repeats is judged
+    at each place by what stands there.  Repeated rows and null doc_ids are scanned as they are.  Other
     columns are ignored.
     """
     judged = forest.transform(_vectors(find_candidates(docs), dictionary))

@@ -90,6 +90,15 @@ def test_secret_scan_removes_false_positives(spark, documents):
     assert find_candidates(docs).where("doc_id = 1").first().position == 18
 
 
+def test_every_occurrence_of_a_candidate_has_its_own_context(spark, documents):
+    # A made-up credential, first in a harmless place.
+    key = "9f86d081884c7d659a2f"
+    text = f"é🙂 commit {key} and token = \"{key}\" {key}. " * 150
+    found = sorted((r.position, r.before, r.after) for r in find_candidates(documents([(1, text)])).collect())
+    places = [i for i in range(len(text)) if text.startswith(key, i)]
+    assert found == [(i + 1, text[max(0, i - 40):i], text[i + 20:i + 60]) for i in places]
+
+
 def test_nearest_vectors_reach_high_recall_and_exact_scores(spark, scratch):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
