@@ -1,7 +1,8 @@
 """Finding leaked credentials in texts, with a random forest that removes false positives.
 
-A pattern proposes candidates: long runs of letters, digits and a few signs.
-Most of them are harmless (digests, paths, identifiers, shouted words), so a
+A pattern proposes candidates: long runs of letters, digits and a few signs,
+and any value assigned to a name like password, secret or token.  Most of them
+are harmless (digests, paths, identifiers, shouted words, placeholders), so a
 forest trained on labelled findings judges each by its length, its changes
 between kinds of characters, how much of it dictionary words cover, whether it
 belongs to a path, and the words beside it.  Everything runs as DataFrame
@@ -22,13 +23,26 @@ FIT_ROWS = 20_000
 DICTIONARY_WORDS = 300
 CONTEXT_CHARS = 40
 STRIDE = 200
-CANDIDATE = (r"(?<![A-Za-z0-9+/_\-])(?:(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}|[A-Z0-9]{16,})"
-             r"(?![A-Za-z0-9+/_\-])")
+RUN = (r"(?<![A-Za-z0-9+/_\-])(?:(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}|[A-Z0-9]{16,})"
+       r"(?![A-Za-z0-9+/_\-])")
+# What stands before an assigned value: a name, perhaps with an ending as in SECRET_KEY, and a sign.
+NAME = (r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credential|(?:api|access|private|auth).?key)s?"
+        r"(?:[_\-0-9A-Z][\w\-]{0,12})?")
+SIGN = r"[=:]{1,2}>?[ \t]{0,8}[\"'`]?"
+# A quoted value ends at its quotation mark, another at a space, without the punctuation before that.
+# The first looks back are quick and rule out nearly every place.
+ASSIGNED = (rf"(?<=[=:> \t\"'`])(?<![\w,;.!?)][ \t])(?<={SIGN})(?<={NAME}[\"'`]?[ \t]{{0,8}}{SIGN})"
+            r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|(?<=`)[^`\r\n]+(?=`)"
+            r"|(?!=|:?>)[^\s\"'`]\S*?(?=[,;.)\]}\"'`]*(?:\s|$)))")
+CANDIDATE = f"{ASSIGNED}|{RUN}"
+# Values that stand for a credential, or for none.
+PLACEHOLDER = (r"^(?i:null|none|nil|true|false|required|optional|string|text|changeme|redacted|hidden)$|^[*x.]+$"
+               r"|^\$\{|^\$[A-Z_]+$|^%\w+%$|^<.*>$|^\{\{|^[A-Za-z_][\w.]*\(")
 # Words beside a credential, and words beside other long identifiers.
 SECRET_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|auth|credential|bearer|private)"
 OTHER_WORDS = r"(?i)(commit|sha-?\d*|md5|checksum|digest|hash|uuid|guid|revision|etag|build|version|trace|order|page)"
 FEATURES = ["length", "changes", "digits", "upper", "hexadecimal", "variety", "coverage", "path", "assigned",
-            "secret_words", "other_words"]
+            "secret_words", "other_words", "signs", "placeholder"]
 
 
 def common_words(docs: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
@@ -56,9 +70,11 @@ def describe(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "variety": F.size(F.array_distinct(F.split(c, ""))) / n,
         "coverage": covered,
         "path": flag(F.col("before").rlike(r"[/\\.@]$") | F.col("after").rlike(r"^[/\\.@]\w") | c.rlike("/.*/")),
-        "assigned": flag(F.col("before").rlike(r"""[=:]\s*["']?$""")),
+        "assigned": flag(F.col("before").rlike(r"""[=:]>?\s*["'`]?$""")),
         "secret_words": flag(F.col("before").rlike(SECRET_WORDS)),
         "other_words": flag(F.col("before").rlike(OTHER_WORDS)),
+        "signs": share("[^A-Za-z0-9]"),
+        "placeholder": flag(c.rlike(PLACEHOLDER)),
     })
 
 

@@ -99,6 +99,16 @@ def test_every_occurrence_of_a_candidate_has_its_own_context(spark, documents):
     assert found == [(i + 1, text[max(0, i - 40):i], text[i + 20:i + 60]) for i in places]
 
 
+@pytest.mark.parametrize("text, value", [
+    # Made-up passwords.
+    ("password=hunter2! and", "hunter2!"), ("my password: tr&ub4dor.", "tr&ub4dor"), ("'secret' => 'a b c'", "a b c"),
+    ('{"passphrase": "correct horse battery staple"}', "correct horse battery staple"), ("DB_PASSWORD=abcdefgh", "abcdefgh"),
+    ("mysql_root2_password=xyzzy", "xyzzy"), ("SECRET_KEY = 'é!x'", "é!x"), ('token="open', "open")])
+def test_any_value_assigned_to_a_secret_name_is_proposed(spark, documents, text, value):
+    found = {r.candidate: r.position for r in find_candidates(documents([(1, text)])).collect()}
+    assert found.get(value) == text.index(value) + 1
+
+
 def test_nearest_vectors_reach_high_recall_and_exact_scores(spark, scratch):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
