@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 # Labelled documents that lexicon and weights are learned from, at most.
 FIT_ROWS = 8_000
-# A term occurs in at least so many of the toxic ones, and this share of them.
+# A term occurs in at least so many toxic ones, and in so many more of them than
+# clean ones that chance would bring forth no term in this share of lexicons.
 MIN_DOCUMENTS = 5
-MIN_SHARE = 0.015
+CHANCE = 0.01
 MIN_ENDINGS = 6
 MIN_FUZZY_LENGTH = 5
 WINDOW = 6
@@ -56,7 +58,8 @@ class Lexicon:
                 node = self.trie
                 for letter in term:
                     node = node.setdefault(letter, {})
-                node[mark] = True
+                # For a stem: whether misspellings of it count.
+                node[mark] = mark == _END or len(term) >= MIN_FUZZY_LENGTH
 
     def __getstate__(self):
         return {"words": self.words, "stems": self.stems, "trie": self.trie, "kinds": {}}
@@ -88,13 +91,17 @@ class Lexicon:
         return _MISSPELLED if self._within_one(word) else 0
 
     def _within_one(self, word: str) -> bool:
-        """Whether a term of similar length is one edit away (a swap of neighbours counts as one)."""
+        """Whether a word of the lexicon, or a stem that the word begins with, is one edit away.
+
+        A swap of neighbours counts as one edit.  Stems shorter than
+        MIN_FUZZY_LENGTH are near too many harmless words.
+        """
         # A state: trie node, position in the word, whether the edit is spent.
         states = [(self.trie, 0, False)]
         n = len(word)
         while states:
             node, at, spent = states.pop()
-            if at == n and _END in node or not spent and at == n - 1 and _END in node:
+            if at == n and _END in node or not spent and at == n - 1 and _END in node or node.get(_WILD):
                 return True
             if at < n and word[at] in node:
                 states.append((node[word[at]], at + 1, spent))
@@ -103,10 +110,13 @@ class Lexicon:
                     states.append((node, at + 1, True))
                     if at + 1 < n and word[at + 1] in node and word[at] in (swap := node[word[at + 1]]):
                         states.append((swap[word[at]], at + 2, True))
+                # With the edit spent, only a child that goes on with the word's next letter, or ends, can match.
+                here, following = word[at] if at < n else _END, word[at + 1] if at + 1 < n else _END
                 for letter, child in node.items():
                     if letter and letter != _WILD:
-                        states.append((child, at, True))
-                        if at < n and letter != word[at]:
+                        if here in child or _WILD in child:
+                            states.append((child, at, True))
+                        if at < n and letter != here and (following in child or _WILD in child):
                             states.append((child, at + 1, True))
         return False
 
@@ -160,23 +170,29 @@ def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["word", "toxic"])
 
 
+def _least_documents(toxic: int, clean: int, tried: int) -> float:
+    """Toxic documents that a word must occur in, and no clean one, to be no chance find among `tried` words."""
+    if not toxic or not clean:
+        return math.inf
+    return max(MIN_DOCUMENTS, math.log(max(1, tried) / CHANCE) / math.log((toxic + clean) / toxic))
+
+
 def learn_lexicon(rows: DataFrame) -> Lexicon:
     """Words and stems that mark toxic texts among `rows` (text, toxic)."""
-    least = max(MIN_DOCUMENTS, MIN_SHARE * rows.where("toxic = 1").count())
-    marks = lambda toxic, clean: (F.col(toxic) >= least) & (F.col(toxic) >= 30 * F.col(clean))
     words = rows.mapInArrow(_words_of, "word string, toxic int").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).persist()
+    tried = words.where(F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS).count()
+    least = _least_documents(rows.where("toxic = 1").count(), rows.where("toxic = 0").count(), tried)
+    marks = lambda toxic, clean: (F.col(toxic) >= least) & (F.col(toxic) >= 30 * F.col(clean))
     stems = words.select(F.explode(F.transform(F.sequence(F.lit(4), F.greatest(F.length("word"), F.lit(4))),
                                                lambda n: F.substring("word", F.lit(1), n))).alias("stem"),
                          "toxic", "clean") \
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
                              F.count("*").alias("endings")) \
         .where(marks("toxic", "clean") & (F.col("endings") >= MIN_ENDINGS))
-    found = {row.stem for row in stems.select("stem").collect()}
-    # A stem is as short as it can be: longer ones add nothing.
-    found = sorted(s for s in found if not any(s[:n] in found for n in range(4, len(s))))
-    whole = sorted(row.word for row in words.where(marks("toxic", "clean")).select("word").collect()
-                   if not any(row.word.startswith(s) for s in found))
+    # Words on a stem and longer stems stay: misspellings are looked for among them.
+    found = sorted(row.stem for row in stems.select("stem").collect())
+    whole = sorted(row.word for row in words.where(marks("toxic", "clean")).select("word").collect())
     words.unpersist()
     return Lexicon(whole, found)
 

@@ -7,7 +7,7 @@ import pytest
 
 from lanewatch.llm.quality import OrdinalModel, fit_ordinal, fit_quality, score_quality, select_quality
 from lanewatch.llm.secrets import find_candidates, fit_forest, scan_secrets
-from lanewatch.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
+from lanewatch.llm.toxicity import Lexicon, fit_toxicity, learn_lexicon, score_toxicity
 from lanewatch.llm.vector_search import nearest_vectors
 
 WORDS = "the river ran past old stone houses while people walked slowly towards market square under grey morning light".split()
@@ -75,6 +75,16 @@ def test_toxicity_on_held_out_and_misspelled_texts(spark, documents):
     assert scores[1000] > scores[1] and scores[1001] < 0.7
 
 
+def test_misspelled_words_on_a_learned_stem_are_found(spark):
+    # Made-up insults: eight endings of one stem, and a word in 30 of 2,500 toxic texts.
+    endings = ["", "s", "ish", "ism", "ic", "dom", "ful", "ly"]
+    rows = [(f"{prose(i, 8)} blork{endings[i % 8]}" + " zumpkin" * (i < 30), 1) for i in range(2500)]
+    rows += [(prose(i, 9), 0) for i in range(2500)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "blork" in lexicon.stems and "zumpkin" in lexicon.words
+    assert [lexicon.kind(w) for w in ("blorkish", "blokrish", "blrok", "blokrness", "zumkin", "river")] == [3, 2, 2, 2, 2, 0]
+
+
 def test_secret_scan_removes_false_positives(spark, documents):
     # Made-up credentials and digests.
     rng = random.Random(1)
