@@ -12,7 +12,9 @@ from lanewatch.llm.exact_dedup import exact_copies
 from lanewatch.llm.line_dedup import without_repeated_lines
 from lanewatch.llm.mixing import mix_sources
 from lanewatch.llm.near_dedup import near_duplicates
+from lanewatch.llm.packing import pack_documents
 from lanewatch.llm.quality import MIN_TAIL, fit_quality, score_quality
+from lanewatch.llm.ranked_search import rank_documents
 from lanewatch.llm.scratch import Scratch
 from lanewatch.llm.token_files import read_token_files, write_token_files
 from lanewatch.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
@@ -74,3 +76,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def ranked_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"),
+                          Scratch(spark, "ranked_matches"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces with their places in sequences of 4096 tokens, and a checksum of their ids."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), path, Scratch(spark, "packed_sequences"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
