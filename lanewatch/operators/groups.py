@@ -49,8 +49,9 @@ def upsert_crossing_groups(stored: DataFrame, source: DataFrame) -> DataFrame:
     inserted with ids max(stored id) + 1, + 2, ... in order of first_ts, then
     port_id, then name_key.  Extra stored columns pass through (null on inserts).
 
-    New ids are numbered by one window over the inserted groups only: these are
-    distinct crossing keys, bounded by the port dimension, not by the data.
+    Only the inserted groups are numbered together: these are distinct crossing
+    keys, bounded by the port dimension, not by the data.  Each stored row is a
+    window partition of its own, so the stored table stays spread over the tasks.
     """
     src = source.select(
         F.col("port_id").alias("_s_port_id"), F.col("name_key").alias("_s_key"),
@@ -62,7 +63,7 @@ def upsert_crossing_groups(stored: DataFrame, source: DataFrame) -> DataFrame:
     cond = (keyed["port_id"] == src["_s_port_id"]) & (keyed["_key"] == src["_s_key"])
     new, matched = F.col("_stored").isNull(), F.col("_s_port_id").isNotNull()
     max_id = stored.agg(F.max("id")).first()[0] or 0
-    order = Window.partitionBy(new).orderBy("_s_first_ts", "_s_port_id", "_s_key")
+    order = Window.partitionBy(new, "id").orderBy("_s_first_ts", "_s_port_id", "_s_key")
     inserts = {
         "id": F.lit(max_id) + F.row_number().over(order),
         "port_id": F.col("_s_port_id"),

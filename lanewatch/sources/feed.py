@@ -17,11 +17,13 @@ from pyspark.sql.types import _parse_datatype_string
 
 from lanewatch.schemas import PORT_DDL, REPORT_DDL, XML_OPTIONS
 
-# White space, comments and processing instructions, allowed around the root.
-# Atomic groups: what one alternative has taken is never given back.
-_MISC = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*"
-_PROLOG = r"(?s)^(?>\s+|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>)*<"
-_ROOT_NAME = _PROLOG + r"([A-Za-z_][A-Za-z0-9_.:-]*)"
+# Parts of a document that are not elements.  Atomic groups: what one alternative has taken is never given back.
+_COMMENT, _INSTRUCTION, _CDATA = r"<!--.*?-->", r"<\?.*?\?>", r"<!\[CDATA\[.*?\]\](>)"
+_QUOTED = r"""\"[^\"]*\"|'[^']*'"""
+_SUBSET = rf"\[(?>{_COMMENT}|{_INSTRUCTION}|{_QUOTED}|[^\]\"'])*\]\s*"
+_DOCTYPE = rf"<!DOCTYPE(?>{_QUOTED}|[^\[>\"'])*(?:{_SUBSET})?>"
+_NOT_ELEMENTS = rf"(?s)(?>{_COMMENT}|{_CDATA}|{_INSTRUCTION}|{_DOCTYPE})"
+_ROOT_NAME = rf"(?s)^(?>\s+|{_COMMENT}|{_INSTRUCTION}|{_DOCTYPE})*<([^\s/>!?][^\s/>]*)"
 
 
 def _text(payload) -> Column:
@@ -36,14 +38,35 @@ def parse_report(payload) -> Column:
 
 
 def _is_one_document(payload) -> Column:
-    """Nothing but white space, comments and processing instructions follows the root element."""
+    """Whether a text whose first element is well-formed ends with that element.
+
+    Most pulls name their root in one closing tag, at their end, and are judged
+    by that alone.  Others are judged by all tags of the root's name outside
+    comments and CDATA: these must close for the first time with the last one.
+    """
     text = _text(payload)
     root = F.regexp_extract(text, _ROOT_NAME, 1)
-    quoted = F.concat(F.lit(r"\Q"), root, F.lit(r"\E"))
-    self_closed = F.concat(F.lit(_PROLOG), quoted, F.lit(r"(?:\s[^>]*)?/>"))
-    closed = F.concat(F.lit("(?s)^(?>.*?</"), quoted, F.lit(r"\s*>)"))
-    element = F.when(F.regexp_like(text, self_closed), self_closed).otherwise(closed)
-    return (root != F.lit("")) & F.regexp_like(text, F.concat(element, F.lit(_MISC + r"\z")))
+    closing = F.concat(F.lit("</"), root)
+    behind = F.substring(text, F.instr(text, closing) + F.length(closing), F.length(text))
+    return (root != F.lit("")) & F.when(
+        F.contains(text, closing) & F.regexp_like(behind, F.lit(r"^\s*>\s*\z")), F.lit(True)
+    ).otherwise(_ends_with_root(F.regexp_replace(text, F.lit(_NOT_ELEMENTS), F.lit("$1")), root))
+
+
+def _ends_with_root(elements: Column, root: Column) -> Column:
+    """Whether the first element, named `root`, ends `elements`: a text without comments, and with > for each CDATA part."""
+    tag = F.concat(F.lit(r"</?\Q"), root, F.lit(rf"\E(?=[\s/>])(?>{_QUOTED}|[^>\"'])*>"))
+    tags = F.regexp_extract_all(elements, tag, F.lit(0))
+
+    def follow(state: Column, tag: Column) -> Column:
+        step = F.when(F.startswith(tag, F.lit("</")), -1).when(F.endswith(tag, F.lit("/>")), 0).otherwise(1)
+        depth = state["depth"] + step
+        return F.struct(depth.alias("depth"), (state["closed"] + (depth == 0).cast("int")).alias("closed"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed"))
+    end = F.aggregate(tags, start, follow)
+    last = F.endswith(F.rtrim(elements, F.lit(" \t\r\n")), F.element_at(tags, -1))
+    return (F.size(tags) > 0) & (end["depth"] == 0) & (end["closed"] == 1) & last
 
 
 def with_pull_status(pulls: DataFrame, payload: str = "payload") -> DataFrame:

@@ -71,6 +71,28 @@ def test_bad_pulls_yield_no_records(spark):
                        6: "no_ports", 7: "malformed", 8: "malformed"}
 
 
+def test_every_single_document_is_read(spark):
+    # Made-up pulls: well-formed ones with the root's closing tag in odd places, then ones with more than one root.
+    good, name = report(port()), "wait_report"
+    with_notice = lambda text: good.replace("<construction_notice></construction_notice>",
+                                            f"<construction_notice>{text}</construction_notice>")
+    body = good.split("?>\n", 1)[1]
+    single = [
+        good, with_notice(f"<!-- </{name}> -->x"), with_notice(f"<![CDATA[ends with </{name}> ]]>"),
+        f"<!DOCTYPE {name} [<!ENTITY a \"]>\"> <!-- it's ]> --> <!ELEMENT b ANY>]>\n" + body,
+        good + f"\n<!-- </{name}> <{name}> -->\n<?done?> ", "\ufeff" + good, good.replace(f"</{name}>", f"</{name} \n>"),
+        good.replace("<port>", f"<{name}/><{name} a='/>'></{name}><port>"), good.replace(name, "réponse"),
+        good.replace("<last_updated>", f"<{name}_note></{name}_note><last_updated>"),
+    ]
+    several = [good + body, good + f"<{name}>", good + f"</{name}>", good + f"<{name}/>", good + "x", good + "<x/>",
+               good + f"<{name}><{name}></{name}>", good + f"<![CDATA[</{name}>]]>", "x" + body]
+    df = pulls(spark, *single, *several)
+    reasons = [r.reason for r in classify_pulls(df).orderBy("snapshot_id").collect()]
+    assert reasons == [None] * len(single) + ["malformed"] * len(several)
+    found = {r.snapshot_id for r in port_records(df, keep=["snapshot_id"]).collect()}
+    assert found == set(range(1, len(single) + 1))
+
+
 def test_redelivered_copies_each_count(spark):
     doc = report(port(), port())
     df = spark.createDataFrame([(1, TS, doc), (1, TS, doc)], PULL_DDL)
