@@ -169,6 +169,12 @@ def mountain_seconds(instant) -> Column:
     return F.pmod(F.unix_seconds(wall), F.lit(86_400))
 
 
+def mountain_date(instant) -> Column:
+    """The date of an instant on the Mountain-time calendar."""
+    wall = F.from_utc_timestamp(as_col(instant), MOUNTAIN_REGION)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(wall) / 86_400).cast("int"))
+
+
 def seconds_clock(seconds) -> Column:
     """'HH:mm:ss' of a number of seconds since midnight."""
     seconds = as_col(seconds)

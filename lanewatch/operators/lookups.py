@@ -7,7 +7,7 @@ shuffle, where adaptive execution splits a hot key's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions import lane_key_part, normalize_key, strip_ws
@@ -113,3 +113,36 @@ def match_lane_keys(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         c = keyed[f"_s_{part}"] == keys[f"_i_{part}"]
         cond = c if cond is None else cond & c
     return keyed.join(keys, cond, "left_semi").select(*stored.columns)
+
+
+def suggest_ports(unmatched: DataFrame, ports: DataFrame) -> DataFrame:
+    """`unmatched` (port_name, border, one row each) with the ids of the known ports it most likely means.
+
+    Candidates have the same border, or either border is blank.  `distance` is
+    the number of characters to insert, delete or replace between the names,
+    stripped and lower-cased; up to a fifth of the longer name's length is
+    near enough.  `port_ids` are all ports at the smallest distance.
+
+    So few edits always leave a pair of neighbouring characters in common, so
+    names are compared only where they share one.
+    """
+    def name_pairs(name: str) -> Column:
+        framed = F.concat(F.lit("\n"), F.col(name), F.lit("\n"))
+        starts = F.sequence(F.lit(1), F.length(name) + 1)
+        return F.explode_outer(F.when(F.col(name) != "", F.array_distinct(
+            F.transform(starts, lambda at: F.substring(framed, at, F.lit(2))))))
+
+    names = unmatched.withColumns({"_name": normalize_key("port_name"), "_border": normalize_key("border")})
+    known = ports.select(F.col("id").alias("_id"), normalize_key("port_name").alias("_known"),
+                         normalize_key("border").alias("_known_border"))
+    known = known.where(F.col("_known") != "").withColumn("_pair", name_pairs("_known"))
+    borders = (F.col("_border") == F.col("_known_border")) | (F.col("_border") == "") | (F.col("_known_border") == "")
+    names = names.withColumn("_pair", name_pairs("_name"))
+    met = names.join(broadcast_if_small(known), (names["_pair"] == known["_pair"]) & borders, "left")
+    distance = F.levenshtein("_name", "_known")
+    near = F.when(5 * distance <= F.greatest(F.length("_name"), F.length("_known")),
+                  F.struct(distance.alias("distance"), F.col("_id").alias("id")))
+    found = met.groupBy(*unmatched.columns).agg(F.sort_array(F.collect_set(near)).alias("_near"))
+    least = F.get("_near", F.lit(0))["distance"]
+    ids = F.transform(F.filter("_near", lambda c: c["distance"] == least), lambda c: c["id"])
+    return found.select(*unmatched.columns, F.when(F.size("_near") > 0, ids).alias("port_ids"), least.alias("distance"))

@@ -19,7 +19,7 @@ from lanewatch.schemas import (
     STATUS_PENDING,
     UPDATE_TIME_PATTERN,
 )
-from lanewatch.operators.lookups import broadcast_if_small
+from lanewatch.operators.lookups import broadcast_if_small, suggest_ports
 from lanewatch.session import run_folder
 from lanewatch.sources.feed import port_records, with_pull_status
 from lanewatch.plans import sqltext as sql
@@ -173,6 +173,11 @@ def unmatched_ports_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(ports, cond, "left_anti")
 
 
+def fuzzy_port_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each port that the dimension lacks, with the known ports that its name most likely means."""
+    return suggest_ports(unmatched_ports_report(spark, tables_dir), read_table(spark, tables_dir, "border_ports"))
+
+
 def port_dimension_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stripped (port_name, border) pairs held by two or more port rows, with their ids."""
     ports = read_table(spark, tables_dir, "border_ports")

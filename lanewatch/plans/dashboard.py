@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.functions import feed_date
-from lanewatch.operators import reports, timeline
+from lanewatch.operators import intervals, reports, series, timeline
 from lanewatch.operators.forecast import forecast_delays
 from lanewatch.operators.reshape import normalize_lanes
 from lanewatch.sources.rss import rss_archive_lanes
@@ -136,9 +136,34 @@ def notice_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lane's readings as a time series of true instants."""
+    return _readings(spark, tables_dir)
+
+
+def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.reading_series(normalize_lanes(read_lanes(spark, tables_dir)))
 
 
+def time_weighted_delay(spark: SparkSession, tables_dir: str, max_hold_minutes: int = 120) -> DataFrame:
+    """Mean delay of each lane by hour, weighted by how long each reading held."""
+    return intervals.time_weighted_delay(_readings(spark, tables_dir), max_hold_minutes)
+
+
+def concurrent_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most lanes of each crossing closed at once, when that first happened and for how long in all."""
+    lanes = read_lanes(spark, tables_dir).withColumn("name_key", reports.name_key())
+    return intervals.concurrent_closures(lanes, timeline.lane_closure_episodes(lanes))
+
+
+def delay_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which a lane's usual delay shifted, with the level before and after."""
+    return series.delay_change_points(_readings(spark, tables_dir))
+
+
+def delay_spillover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which crossing's delays follow those of another crossing of its port, and how many hours later."""
+    return series.delay_spillover(_readings(spark, tables_dir))
+
+
 def special_lane_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes saved by each special lane, by crossing and hour of day."""
     return reports.special_lane_savings(read_lanes(spark, tables_dir))

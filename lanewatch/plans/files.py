@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewatch.operators import lanes as lane_ops
-from lanewatch.operators import lookups
+from lanewatch.operators import lookups, summaries
 from lanewatch.operators.filters import filter_resolved_ports
 from lanewatch.operators.reshape import normalize_lanes
 from lanewatch.plans.feed import pull_observations, read_pulls
@@ -48,6 +49,12 @@ def history_append(spark: SparkSession, tables_dir: str, env: str = "prod") -> D
     return read_history(spark, path, append_id).select(*HISTORY_COLUMNS)
 
 
+def pulls_to_load(pulls: DataFrame, known_snapshots: DataFrame) -> DataFrame:
+    """One copy per snapshot_id of the pulls whose snapshot_ts is not among the known ones."""
+    from lanewatch.plans.audits import first_received
+    return first_received(pulls).join(known_snapshots.select("snapshot_ts").distinct(), "snapshot_ts", "left_anti")
+
+
 def backfill_history(pulls: DataFrame, history_path: str, known_snapshots: DataFrame) -> str | None:
     """Append pulls (one copy per snapshot_id) whose snapshot_ts history does not hold yet.
 
@@ -55,7 +62,6 @@ def backfill_history(pulls: DataFrame, history_path: str, known_snapshots: DataF
     the history at `history_path` is consulted too, so a rerun adds nothing.
     Returns the append id, or None when nothing was new.
     """
-    from lanewatch.plans.audits import first_received
     spark = pulls.sparkSession
     known = known_snapshots.select("snapshot_ts")
     try:
@@ -63,8 +69,7 @@ def backfill_history(pulls: DataFrame, history_path: str, known_snapshots: DataF
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-    new_pulls = first_received(pulls).join(known.distinct(), "snapshot_ts", "left_anti")
-    observations = pull_observations(new_pulls)
+    observations = pull_observations(pulls_to_load(pulls, known))
     if observations.isEmpty():
         return None
     return append_history(observations, history_path)
@@ -83,6 +88,29 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, path, append_id).select(*columns)
 
 
+def incremental_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the stored all-crossings profile current while history changes; returns the cells that change.
+
+    History loses its surplus copies of equal rows and gains the pulls it lacks.
+    Only those rows are read to bring the stored profile up to date, as a new version.
+    """
+    lanes = _lanes(spark, tables_dir)
+    store = VersionedTables(spark, f"{run_folder(spark, 'incremental_profile')}/profile")
+    store.publish(1, {"profile": summaries.profile_parts(normalize_lanes(lanes))})
+    surplus = lanes.groupBy(*lanes.columns).agg((1 - F.count("*")).alias("copies")).where("copies < 0")
+    removed = summaries.profile_parts(normalize_lanes(surplus, ("snapshot_ts", "copies")), "copies")
+    added = summaries.profile_parts(pull_observations(pulls_to_load(read_pulls(spark, tables_dir), lanes)))
+    store.publish(2, {"profile": summaries.add_parts(store.read("profile", 1), removed.unionByName(added))})
+    return summaries.changed_cells(*[summaries.profile_from_parts(store.read("profile", v)) for v in (1, 2)])
+
+
+def delay_sketch_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many distinct readings each crossing sent by month, from stored daily summaries alone."""
+    path = f"{run_folder(spark, 'delay_sketch_rollup')}/summaries"
+    summaries.daily_reading_sketches(normalize_lanes(_lanes(spark, tables_dir))).write.parquet(path)
+    return summaries.monthly_readings(spark.read.parquet(path))
+
+
 def history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rewritten without exact duplicate rows, partitioned by UTC snapshot date.
 
