@@ -46,6 +46,27 @@ def test_byte_bpe_equals_the_public_encoder(coders):
     same()
 
 
+@needs_tokenizers
+def test_a_batch_encodes_as_its_texts_alone(coders):
+    own, public = coders
+    texts = [*ODD, " ".join(ODD), *("wxyz"[:i % 5] * i + "né, don't." for i in range(90)), ODD[3] * 500]
+    expected = [public.encode_ordinary(text) for text in texts]
+    for _ in range(2):  # with and without remembered words
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode_all(texts)] == expected
+
+
+def test_short_matches_merge_together_as_alone():
+    draw = np.random.default_rng(1)
+    ranks = {bytes([i]): i for i in range(256)}
+    while len(ranks) < 700:  # made-up merges of known tokens
+        left, right = draw.choice(list(ranks)[97:102] + list(ranks)[256:], 2)
+        if 0 < len(left + right) < 9:
+            ranks.setdefault(bytes(left + right), len(ranks))
+    pieces = [bytes(draw.integers(97, 102, n).astype(np.uint8)) for n in range(2, 65) for _ in range(20)]
+    together = byte_bpe.MergeTable(ranks).merge(pieces)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in together] == [byte_bpe.merge_bytes(p, ranks) for p in pieces]
+
+
 def test_merges_take_the_leftmost_pair_of_lowest_rank():
     ranks = {bytes([i]): i for i in range(256)} | {b"aa": 256, b"ab": 257, b"aaa": 258}
     assert byte_bpe.merge_bytes(b"aaab", ranks) == [256, 257]
@@ -64,9 +85,10 @@ def test_documents_round_trip_through_ids(documents, coders):
 @needs_tokenizers
 def test_token_files_hold_every_document_in_order(documents, scratch):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
-    rows = [*enumerate(ODD[:-1]), (50, None), (40, "Some more Words here. " * 9000)]
+    rows = [*enumerate(ODD), (50, None), (40, "Some more Words here. " * 9000)]
     files = write_token_files(documents(rows), path, f"{scratch.folder}/tokens", scratch)
     model, start = Tokenizer.from_file(path), 0
+    model.encode_special_tokens = True
     found = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in read_token_files(files).collect()}
     for doc_id, text in sorted(rows):
         ids = model.encode(text or "", add_special_tokens=False).ids + [2]
