@@ -14,21 +14,26 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewatch.llm.scratch import small_batches
+
 # Labelled documents that lexicon and weights are learned from, at most.
 FIT_ROWS = 8_000
-# A term occurs in at least so many toxic ones, and in so many more of them than
-# clean ones that chance would bring forth no term in this share of lexicons.
-MIN_DOCUMENTS = 5
+# A term is so many times as common in toxic documents as in clean ones, by
+# evidence that chance brings forth in no more than this share of lexicons.
+MIN_RATIO = 30
 CHANCE = 0.01
 MIN_ENDINGS = 6
+STEM_LETTERS = range(4, 25)
 MIN_FUZZY_LENGTH = 5
 WINDOW = 6
 THRESHOLD = 0.7
@@ -38,11 +43,18 @@ REPORTING = frozenset("said says wrote called quote quoted term word slur insult
 ADDRESS = frozenset("you your you're u ur tu toi vous du dich ihr tú usted".split())
 _QUOTES = "\"'“”„«»‘’`"
 _EDGES = _QUOTES + ".,;:!?()[]{}<>*&%$#|_-~"
+# Signs that join words; those that stand for letters or mark a shortened word do not.
+_JOINTS = re.compile(r"[^\w*@$'’]+|_+")
 _EXACT, _MISSPELLED, _STEM = 1, 2, 3
 _SCORED = "doc_id bigint, score double"
 _END, _WILD = "", "*"
 
 
+def _words(token: str) -> list[str]:
+    """The words of a stretch between white space, without the signs around and between them."""
+    return [word for word in _JOINTS.split(token.strip(_EDGES)) if word]
+
+
 @dataclass
 class Lexicon:
     """Words and stems in a trie, with the kinds of the words seen so far."""
@@ -68,9 +80,13 @@ class Lexicon:
         """0 for a token without a term, or how the term occurs in it."""
         kind = self.kinds.get(token)
         if kind is None:
+            bare = token.strip(_EDGES)
+            words = [bare] if bare.isalpha() else [bare, *_words(token)]
+            kind = min(filter(None, map(self._find, words)), default=0)
             if len(self.kinds) >= REMEMBERED_WORDS:
                 self.kinds.clear()
-            kind = self.kinds[token] = self._find(token.strip(_EDGES)) if len(token) < 60 else 0
+            if len(token) < 60:
+                self.kinds[token] = kind
         return kind
 
     def _find(self, word: str) -> int:
@@ -158,42 +174,56 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, toxic = [], []
-        for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            found = {t.strip(_EDGES) for t in text.lower().split()}
-            found = [w for w in found if 3 <= len(w) < 40]
-            words += found
-            toxic += [label] * len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic, pa.int32())],
-                                         names=["word", "toxic"])
+def _terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Terms with the numbers of toxic and of clean documents that hold them.
 
-
-def _least_documents(toxic: int, clean: int, tried: int) -> float:
-    """Toxic documents that a word must occur in, and no clean one, to be no chance find among `tried` words."""
-    if not toxic or not clean:
-        return math.inf
-    return max(MIN_DOCUMENTS, math.log(max(1, tried) / CHANCE) / math.log((toxic + clean) / toxic))
+    `on_stem` is 0 for whole words.  Stems count twice: with the documents in
+    which at least one word begins with them, and at least two.  Chance brings a
+    stem's letters into a harmless text once, but seldom twice.
+    """
+    for batch in small_batches(batches):
+        held = [Counter(), Counter()]
+        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            words = {word for token in set(text.lower().split()) for word in _words(token)}
+            stems = Counter(word[:n] for word in words for n in STEM_LETTERS if n <= len(word))
+            held[toxic].update((word, 0) for word in words)
+            held[toxic].update((stem, least) for stem, n_words in stems.items() for least in (1, 2) if n_words >= least)
+        terms = list(held[0].keys() | held[1].keys())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([term for term, _ in terms], pa.string()), pa.array([least for _, least in terms], pa.int32()),
+             pa.array([held[1][t] for t in terms], pa.int64()), pa.array([held[0][t] for t in terms], pa.int64())],
+            names=["term", "on_stem", "toxic", "clean"])
+
+
+def _marks(n_toxic: int, n_clean: int, tried: int) -> Column:
+    """Whether a term's documents (toxic, clean) tell it from a chance find among `tried` terms.
+
+    The evidence is the logarithm of how unlikely such a split of the documents
+    is for a harmless term, so a rare term counts if it is one-sided enough.
+    """
+    toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
+    part = lambda found, usual: F.when(found > 0, found * F.log(found / ((toxic + clean) * usual))).otherwise(0.0)
+    evidence = part(toxic, share) + part(clean, 1 - share)
+    return (toxic * n_clean > MIN_RATIO * clean * n_toxic) & (evidence >= math.log(max(1, tried) / CHANCE))
 
 
 def learn_lexicon(rows: DataFrame) -> Lexicon:
     """Words and stems that mark toxic texts among `rows` (text, toxic)."""
-    words = rows.mapInArrow(_words_of, "word string, toxic int").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).persist()
-    tried = words.where(F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS).count()
-    least = _least_documents(rows.where("toxic = 1").count(), rows.where("toxic = 0").count(), tried)
-    marks = lambda toxic, clean: (F.col(toxic) >= least) & (F.col(toxic) >= 30 * F.col(clean))
-    stems = words.select(F.explode(F.transform(F.sequence(F.lit(4), F.greatest(F.length("word"), F.lit(4))),
-                                               lambda n: F.substring("word", F.lit(1), n))).alias("stem"),
-                         "toxic", "clean") \
-        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
-                             F.count("*").alias("endings")) \
-        .where(marks("toxic", "clean") & (F.col("endings") >= MIN_ENDINGS))
+    sizes = {row.toxic: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return Lexicon([], [])
+    terms = rows.mapInArrow(_terms_of, "term string, on_stem int, toxic bigint, clean bigint").groupBy("term", "on_stem") \
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 1").persist()
+    chosen = terms.where(_marks(sizes[1], sizes[0], terms.where("on_stem = 0").count()))
     # Words on a stem and longer stems stay: misspellings are looked for among them.
-    found = sorted(row.stem for row in stems.select("stem").collect())
-    whole = sorted(row.word for row in words.where(marks("toxic", "clean")).select("word").collect())
-    words.unpersist()
+    whole = sorted(row.term for row in chosen.where("on_stem = 0").select("term").collect())
+    stems = chosen.where("on_stem > 0").select("term").distinct()
+    endings = terms.where("on_stem = 0").select(F.explode(F.transform(
+        F.sequence(F.lit(STEM_LETTERS[0]), F.greatest(F.length("term"), F.lit(STEM_LETTERS[0]))),
+        lambda n: F.substring("term", F.lit(1), n))).alias("term"))
+    found = sorted(row.term for row in endings.join(F.broadcast(stems), "term").groupBy("term").count()
+                   .where(F.col("count") >= MIN_ENDINGS).collect())
+    terms.unpersist()
     return Lexicon(whole, found)
 
 
@@ -201,7 +231,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     """Learn from up to `fit_rows` labelled documents: `docs` (doc_id, text), `labels` (doc_id, toxic).
 
     Half of them are toxic where there are enough.  Null labels and texts are
-    left out.
+    left out.  Without both toxic and clean texts the lexicon is empty; without
+    any, every score is 0.5.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")) \
         .where("toxic in (0, 1) and doc_id is not null")
@@ -222,9 +253,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     table = rows.select("doc_id", "toxic", "text").mapInArrow(
         featurise, "doc_id bigint, toxic int, features array<double>").toPandas().sort_values("doc_id")
     rows.unpersist()
-    features = np.array(table["features"].tolist(), float).reshape(len(table), -1)
-    if not len(table):
-        features = np.zeros((0, len(hit_features("", lexicon))))
+    features = np.array(table["features"].tolist(), float).reshape(len(table), len(hit_features("", lexicon)))
     return ToxicityModel(lexicon, _fit_logistic(np.hstack((features, np.ones((len(table), 1)))),
                                                 table["toxic"].to_numpy(float)))
 

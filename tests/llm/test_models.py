@@ -85,6 +85,32 @@ def test_misspelled_words_on_a_learned_stem_are_found(spark):
     assert [lexicon.kind(w) for w in ("blorkish", "blokrish", "blrok", "blokrness", "zumkin", "river")] == [3, 2, 2, 2, 2, 0]
 
 
+def test_terms_of_a_small_language_are_learned(spark):
+    # Made-up insults: every toxic text of the small language has two words on one stem; a few clean ones have one.
+    small = lambda i, words: " ".join(f"ñu{(i * k) % 97}" for k in range(1, 20)) + words
+    endings = "abcdefghijkl"
+    rows = [(prose(i) + " dunderpate", 1) for i in range(280)] + [(prose(i), 0) for i in range(300, 2300)]
+    rows += [(small(i, f" grunzo{endings[i % 12]} grunzo{endings[(i + 5) % 12]}"), 1) for i in range(20)]
+    rows += [(small(i, f" grunzo{endings[i % 12]}" * (i < 115)), 0) for i in range(100, 300)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "grunzo" in lexicon.stems and "dunderpate" in lexicon.words
+    assert not any(word.startswith("ñu") for word in lexicon.words + lexicon.stems)
+
+
+@pytest.mark.parametrize("token, kind", [("you/blockhead", 1), ("blockhead--you", 1), ("a_blokhead", 2), ("x" * 70 + "/blockhead", 1),
+                                         ("block-head", 2), ("you/block", 0), ("/", 0)])
+def test_words_joined_by_signs_are_looked_up_apart(token, kind):
+    assert Lexicon(["blockhead"], []).kind(token) == kind
+
+
+def test_toxicity_of_empty_tables_and_without_labels(spark, documents):
+    none = spark.createDataFrame([], "doc_id bigint, toxic int")
+    for docs, labels in ((documents([]), none), (documents([(1, "a b"), (2, None)]), none),
+                         (documents([(1, "a b")]), spark.createDataFrame([(1, 1)], "doc_id bigint, toxic int"))):
+        scores = [r.score for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()]
+        assert len(scores) == docs.count() and all(0 <= score <= 1 for score in scores)
+
+
 def test_secret_scan_removes_false_positives(spark, documents):
     # Made-up credentials and digests.
     rng = random.Random(1)
