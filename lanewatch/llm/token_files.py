@@ -218,4 +218,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                      pa.array(file.counts), pa.array(crcs, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("path").mapInArrow(read, _DOCUMENTS)
+    # The list of files is small, so without a number Spark would read them all in one task.
+    return files.repartition(max(1, files.count()), "path").mapInArrow(read, _DOCUMENTS)
