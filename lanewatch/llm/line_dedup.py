@@ -152,5 +152,5 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, batches: int = BATCHE
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     drops = repeated_lines(docs, scratch, batches).select(F.col("doc_id").alias("_id"), F.col("drops").alias("_drops"))
-    return docs.join(drops, docs["doc_id"] == F.col("_id"), "left").select(
-        *[docs[name] for name in names], "_drops").mapInArrow(shorten, docs.schema)
+    return docs.join(drops, docs["doc_id"] == drops["_id"], "left").select(
+        *[docs[name] for name in names], drops["_drops"]).mapInArrow(shorten, docs.schema)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ from lanewatch.llm.scratch import Scratch
 BLOCK_CHARS = 100_000
 CYCLE = 1_000
 BUCKET_ROWS = 5_000
+# How often a source comes at most, so that a tiny one beside a large corpus does not repeat without end.
+MOST_PASSES = 100
 
 
 def cycle_shares(weights: Mapping[str, float], cycle: int = CYCLE) -> dict[str, int]:
@@ -77,8 +79,9 @@ def fair_cycle(shares: Mapping[str, int]) -> list[str]:
 
 
 def mix_sources(docs: DataFrame, scratch: Scratch, weights: Mapping[str, float] | None = None,
-                block_chars: int = BLOCK_CHARS, repeat: bool = False) -> DataFrame:
-    """`doc_id, source, block, slot, place, pass` for every row of `docs` (doc_id, text, source).
+                block_chars: int = BLOCK_CHARS, repeat: bool = False, most_passes: int = MOST_PASSES,
+                carry: Sequence[str] = ()) -> DataFrame:
+    """`doc_id, source, block, slot, place, pass` and the columns `carry` for every row of `docs` (doc_id, text, source).
 
     Sorting by (slot, place) gives the mix.  `weights` are target shares of the
     text by source; by default they are the square roots of the sources' sizes,
@@ -86,8 +89,9 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights: Mapping[str, float]
     given one.  Pass 0 places every document once.  When a source has run out,
     its slots fall away and the others keep their proportions; with `repeat` its
     documents come again in passes 1, 2, ... until the slowest source has ended
-    pass 0.  A small source of large weight comes often.  A source without any
-    text has nothing to repeat.
+    pass 0, but no more than `most_passes` times in all: a source too small for
+    its weight holds it until then.  A source without any text has nothing to
+    repeat.
 
     Documents are taken in a fixed random order within their source.  A document
     belongs to the block in which it begins; one longer than a block fills the
@@ -97,7 +101,7 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights: Mapping[str, float]
     """
     order = F.xxhash64(F.lit("mix"), "doc_id")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                       (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("long").alias("chars"))
+                       (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("long").alias("chars"), *carry)
     rows = scratch.keep(rows.withColumn("order", F.shiftrightunsigned(order, 1)))
     # Buckets of the random order bound every running sum, also of a source
     # that holds most rows.
@@ -119,7 +123,7 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights: Mapping[str, float]
     rows = rows.withColumn("before", F.coalesce(F.sum("chars").over(within), F.lit(0)))
     same = F.col("rows.source").eqNullSafe(F.col("starts.source")) & (F.col("rows.bucket") == F.col("starts.bucket"))
     placed = rows.alias("rows").join(starts.alias("starts"), same).select(
-        "doc_id", "rows.source", (F.col("bucket_start") + F.col("before")).alias("start"))
+        "doc_id", *carry, "rows.source", (F.col("bucket_start") + F.col("before")).alias("start"))
 
     # One row per source: its share and the slots of its blocks in a cycle.
     cycle = fair_cycle(shares)
@@ -129,18 +133,18 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights: Mapping[str, float]
     last = {source: (chars - 1) // block_chars for source, chars in totals.items()}
     end = max((last[s] // len(at) * len(cycle) + at[last[s] % len(at)] + 1 for s, at in slots.items()), default=0)
     # The text that a source needs to fill its slots before the end.
-    room = {s: (end // len(cycle) * len(at) + bisect_left(at, end % len(cycle))) * block_chars
+    room = {s: min((end // len(cycle) * len(at) + bisect_left(at, end % len(cycle))) * block_chars, most_passes * totals[s])
             if repeat and s not in blank else totals[s] for s, at in slots.items()}
     plan = scratch.spark.createDataFrame([(s, at, totals[s], room[s]) for s, at in slots.items()],
                                          "name string, slots array<int>, chars bigint, room bigint")
     share = F.size("slots")
     passes = F.sequence(F.lit(0).cast("long"), F.expr("(room - 1 - start) div chars"))
     placed = placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))) \
-        .select("doc_id", "source", "start", "slots", "chars", F.explode(passes).alias("pass")) \
+        .select("doc_id", *carry, "source", "start", "slots", "chars", F.explode(passes).alias("pass")) \
         .withColumn("start", F.col("start") + F.col("pass") * F.col("chars")) \
         .withColumn("block", F.floor(F.col("start") / block_chars))
     return placed.select(
         "doc_id", "source", "block",
         (F.floor(F.col("block") / share) * len(cycle) + F.get("slots", (F.col("block") % share).cast("int")))
         .cast("long").alias("slot"),
-        (F.col("start") % block_chars).alias("place"), "pass")
+        (F.col("start") % block_chars).alias("place"), "pass", *carry)
