@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewatch.llm.byte_bpe import decode_documents, encode_documents
@@ -46,13 +46,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their `mix_positions`, in whose order the sources hold their target weights throughout."""
+    """All documents with their `mix_positions`, in whose order the sources hold their target weights throughout.
+
+    Every row has positions of its own, also without a doc_id or beside an equal row.
+    """
+    names = [name for name in docs.columns if name != "mix_positions"]
+    rows = docs.select(F.struct(*names).alias("row"), F.xxhash64(*names).alias("key"))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("row.doc_id")))
+    placed = mix_sources(docs.select("doc_id", "text", "source", F.xxhash64(*names).alias("key")),
+                         Scratch(spark, "pipeline_mix"), repeat=True, carry=["key"])
     position = F.col("slot") * BLOCK_CHARS + F.col("place")
-    places = mix_sources(docs, Scratch(spark, "pipeline_mix"), repeat=True).groupBy(F.col("doc_id").alias("_id")).agg(
+    in_pass = Window.partitionBy("key", "pass").orderBy(position)
+    places = placed.withColumn("copy", F.row_number().over(in_pass)).groupBy("key", "copy").agg(
         F.sort_array(F.collect_list(position)).alias("mix_positions"))
     first = F.get("mix_positions", F.lit(0))
-    return docs.join(places, docs["doc_id"] == F.col("_id"), "left").repartitionByRange(first) \
-        .sortWithinPartitions(first).select(*[docs[c] for c in docs.columns], "mix_positions")
+    return rows.join(places, ["key", "copy"], "left").repartitionByRange(first).sortWithinPartitions(first).select(
+        *[F.col("row")[name].alias(name) for name in names], "mix_positions")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
