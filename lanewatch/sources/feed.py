@@ -23,7 +23,10 @@ _QUOTED = r"""\"[^\"]*\"|'[^']*'"""
 _SUBSET = rf"\[(?>{_COMMENT}|{_INSTRUCTION}|{_QUOTED}|[^\]\"'])*\]\s*"
 _DOCTYPE = rf"<!DOCTYPE(?>{_QUOTED}|[^\[>\"'])*(?:{_SUBSET})?>"
 _NOT_ELEMENTS = rf"(?s)(?>{_COMMENT}|{_CDATA}|{_INSTRUCTION}|{_DOCTYPE})"
-_ROOT_NAME = rf"(?s)^(?>\s+|{_COMMENT}|{_INSTRUCTION}|{_DOCTYPE})*<([^\s/>!?][^\s/>]*)"
+_PROLOG = rf"(?s)^(?>\s+|{_COMMENT}|{_INSTRUCTION}|{_DOCTYPE})*"
+_ROOT_NAME = _PROLOG + r"<([^\s/>!?][^\s/>]*)"
+# A root with content: its first tag does not close it.
+_ROOT_OPENED = rf"""{_PROLOG}<(?>{_QUOTED}|[^>\"'])*(?<!/)>"""
 
 
 def _text(payload) -> Column:
@@ -40,8 +43,8 @@ def parse_report(payload) -> Column:
 def _is_one_document(payload) -> Column:
     """Whether a text whose first element is well-formed ends with that element.
 
-    Most pulls name their root in one closing tag, at their end, and are judged
-    by that alone.  Others are judged by all tags of the root's name outside
+    Most pulls open their root and name it in one closing tag, at their end, and
+    are judged by that alone.  Others are judged by all tags of the root's name outside
     comments and CDATA: these must close for the first time with the last one.
     """
     text = _text(payload)
@@ -49,7 +52,8 @@ def _is_one_document(payload) -> Column:
     closing = F.concat(F.lit("</"), root)
     behind = F.substring(text, F.instr(text, closing) + F.length(closing), F.length(text))
     return (root != F.lit("")) & F.when(
-        F.contains(text, closing) & F.regexp_like(behind, F.lit(r"^\s*>\s*\z")), F.lit(True)
+        F.contains(text, closing) & F.regexp_like(behind, F.lit(r"^\s*>\s*\z"))
+        & F.regexp_like(text, F.lit(_ROOT_OPENED)), F.lit(True)
     ).otherwise(_ends_with_root(F.regexp_replace(text, F.lit(_NOT_ELEMENTS), F.lit("$1")), root))
 
 
