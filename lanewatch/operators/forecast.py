@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions import coerce_int, feed_date, hour_of_day, normalize_key
+from lanewatch.functions.clock import nearest_instant
 from lanewatch.session import checkpoint_root
 
 LANE = ["port_number", "name_key", "lane_type", "lane_subtype"]
@@ -103,3 +104,68 @@ def forecast_delays(observations: DataFrame, cutoff: dt.date) -> DataFrame:
     chosen = "by_weekday" if weekdays_help(daily.where(known)) else "by_hour"
     return predict(daily, known).select(
         *LANE, "date", "hour_mdt", F.col(chosen).alias("predicted_delay"), "actual_delay")
+
+
+def forecast_next_hours(reports: DataFrame, cutoff: dt.datetime, leads: int = 3) -> DataFrame:
+    """Forecast each lane's mean delay in the hours from two after `cutoff` on, one to `leads` hours ahead.
+
+    Takes LANE, snapshot_ts, port_ordinal, reading_ts and delay of every report
+    (see delay_reports); `cutoff` is a whole UTC hour.  A forecast weighs the
+    lane's latest delay known when it is made against its usual delay at that
+    hour of day.  The weight of each lead is the one with the least absolute
+    error over the hours before the cutoff, each judged without its own delay.
+    """
+    hour_of = lambda ts: F.floor(F.unix_seconds(ts) / 3600)
+    start = int(cutoff.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600
+    in_time = hour_of("snapshot_ts") < start
+
+    def latest(rows: Column) -> Column:
+        return F.max(F.when(rows & F.col("delay").isNotNull(), F.struct("snapshot_ts", "port_ordinal", "delay")))["delay"]
+
+    readings = reports.where("reading_ts is not null").groupBy(*LANE, "reading_ts").agg(
+        latest(F.lit(True)).alias("delay"), latest(in_time).alias("early"))
+    levels = readings.groupBy(*LANE, hour_of("reading_ts").alias("hour")).agg(
+        F.avg("delay").alias("level"), F.avg("early").alias("early")).where("level is not null")
+    # What was known before the cutoff; a later hour has no part in it, whatever a pull claimed.
+    early = F.when(F.col("hour") < start, F.col("early"))
+    lane = Window.partitionBy(*LANE)
+    sums = levels.withColumn("early", early).withColumns({
+        "lane_sum": F.sum("early").over(lane), "lane_n": F.count("early").over(lane)})
+    daily = Window.partitionBy(*LANE, F.col("hour") % 24)
+    sums = sums.withColumns({"hour_sum": F.sum("early").over(daily), "hour_n": F.count("early").over(daily)})
+    own, one = F.coalesce("early", F.lit(0.0)), F.col("early").isNotNull().cast("int")
+    others = lambda of: F.try_divide(F.col(f"{of}_sum") - own, F.col(f"{of}_n") - one)
+    overall = levels.where(F.col("hour") < start).agg(F.avg("early")).first()[0] or 0.0
+    wanted = sums.where(F.col("early").isNotNull() | (F.col("hour") >= start + 2)).select(
+        *LANE, "hour", "level", "early", F.coalesce(others("hour"), others("lane"), F.lit(overall)).alias("usual"),
+        F.explode(F.sequence(F.lit(1), F.lit(leads))).alias("lead_hours")) \
+        .withColumn("made", F.col("hour") - F.col("lead_hours") + 1)
+
+    # A pull is known to forecasts made from the next whole hour on.
+    known = reports.where("delay is not null").groupBy(*LANE, (hour_of("snapshot_ts") + 1).alias("made")).agg(
+        latest(F.lit(True)).alias("known"))
+    upto = lane.orderBy("made").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = wanted.unionByName(known, allowMissingColumns=True).withColumn("known", F.last("known", ignorenulls=True).over(upto)) \
+        .where("hour is not null").withColumn("known", F.coalesce("known", "usual")).checkpoint()
+
+    blend = lambda weight: F.greatest(weight * F.col("known") + (1 - weight) * F.col("usual"), F.lit(0.0))
+    weights = [i / 10 for i in range(11)]
+    errors = rows.where("early is not null").groupBy("lead_hours").agg(
+        *[F.avg(F.abs(blend(F.lit(w)) - F.col("early"))) for w in weights]).collect()
+    best = {row[0]: min(zip(row[1:], weights))[1] for row in errors}
+    # Without anything to learn from, the latest delay is all there is.
+    weight = F.element_at(F.array(*[F.lit(best.get(lead, 1.0)) for lead in range(1, leads + 1)]), F.col("lead_hours"))
+    return rows.where(F.col("hour") >= start + 2).select(
+        *LANE, F.timestamp_seconds(F.col("hour") * 3600).alias("target_hour"), "lead_hours",
+        blend(weight).alias("predicted_delay"), F.col("level").alias("actual_delay"))
+
+
+def delay_reports(observations: DataFrame) -> DataFrame:
+    """Each report's lane, pull, true instant and whole-number delay, from normalised observations.
+
+    Reports with neither a readable clock nor a delay are left out.
+    """
+    return observations.where("time is not null or delay_minutes is not null").select(
+        "port_number", normalize_key("crossing_name").alias("name_key"), "lane_type", "lane_subtype", "snapshot_ts",
+        "port_ordinal", nearest_instant("time", "time_zone", "snapshot_ts").alias("reading_ts"),
+        coerce_int("delay_minutes").alias("delay"))

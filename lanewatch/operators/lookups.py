@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.functions import lane_key_part, normalize_key, strip_ws
+from lanewatch.functions import lane_key_part, last_non_blank, normalize_key, strip_ws
 
 # Largest table broadcast to every task, by rows and by the bytes of its text.
 BROADCAST_ROW_LIMIT = 200_000
@@ -146,3 +146,15 @@ def suggest_ports(unmatched: DataFrame, ports: DataFrame) -> DataFrame:
     least = F.get("_near", F.lit(0))["distance"]
     ids = F.transform(F.filter("_near", lambda c: c["distance"] == least), lambda c: c["id"])
     return found.select(*unmatched.columns, F.when(F.size("_near") > 0, ids).alias("port_ids"), least.alias("distance"))
+
+
+def add_port_details(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """`rows` with the port_number and border that `history` last gave for the same port and crossing name.
+
+    Each is the latest value that is not blank, as stored, and null if there is
+    none.  Names match regardless of case and surrounding white space.
+    """
+    details = ["port_number", "border"]
+    names = {"_port": normalize_key("port_name"), "_crossing": normalize_key("crossing_name")}
+    latest = history.withColumns(names).groupBy(*names).agg(*[last_non_blank(c, "snapshot_ts").alias(c) for c in details])
+    return rows.drop(*details).withColumns(names).join(latest, list(names), "left").drop(*names)

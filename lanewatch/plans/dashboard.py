@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions import feed_date
 from lanewatch.operators import intervals, reports, series, timeline
-from lanewatch.operators.forecast import forecast_delays
+from lanewatch.operators.crossings import fastest_crossing as fastest_by_hour
+from lanewatch.operators.forecast import delay_reports, forecast_delays, forecast_next_hours
 from lanewatch.operators.reshape import normalize_lanes
+from lanewatch.session import checkpoint_root
 from lanewatch.sources.rss import rss_archive_lanes
 from lanewatch.plans import sqltext as sql
 from lanewatch.sources.tables import read_table
@@ -185,6 +187,25 @@ def delay_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.date | None
     return forecast_delays(obs, cutoff)
 
 
+def next_hours_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None,
+                        holdout_days: int = 7) -> DataFrame:
+    """Forecast each lane's delay one to three hours ahead, for every hour from two after `cutoff` (UTC) on.
+
+    Without a cutoff, the last `holdout_days` before the latest reading are forecast.
+    """
+    checkpoint_root(spark)  # the reports are read several times, the history once
+    reports = delay_reports(normalize_lanes(read_lanes(spark, tables_dir))).checkpoint()
+    if cutoff is None:
+        last = reports.agg(F.unix_seconds(F.max("reading_ts"))).first()[0] or 0
+        cutoff = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=last) - dt.timedelta(days=holdout_days)
+    return forecast_next_hours(reports, cutoff)
+
+
+def fastest_crossing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each crossing was its port's fastest by hour of day, and the minutes lost by choosing it."""
+    return fastest_by_hour(read_lanes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _profile_sql(port_name: str = SAVED_PORT, crossing_name: str = SAVED_CROSSING,

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from lanewatch.operators import lanes as lane_ops
 from lanewatch.operators import lookups, summaries
 from lanewatch.operators.filters import filter_resolved_ports
+from lanewatch.operators.lookups import add_port_details
 from lanewatch.operators.reshape import normalize_lanes
 from lanewatch.plans.feed import pull_observations, read_pulls
 from lanewatch.schemas import LEGACY_MERGE_COLUMNS, LINEAGE_COLUMNS, OBSERVATION_COLUMNS
@@ -24,6 +25,7 @@ from lanewatch.sinks.versioned import VersionedTables
 from lanewatch.sources import extracts
 from lanewatch.sources.archive import append_raw_archive
 from lanewatch.sources.rss import archive_cell_counts as cell_counts
+from lanewatch.sources.rss import file_snapshot_ts
 from lanewatch.sources.rss import rss_archive_lanes as archive_lanes
 from lanewatch.sources.tables import read_table
 
@@ -62,19 +64,52 @@ def backfill_history(pulls: DataFrame, history_path: str, known_snapshots: DataF
     the history at `history_path` is consulted too, so a rerun adds nothing.
     Returns the append id, or None when nothing was new.
     """
-    spark = pulls.sparkSession
+    known = _with_appended(known_snapshots, history_path)
+    observations = pull_observations(pulls_to_load(pulls, known))
+    if observations.isEmpty():
+        return None
+    return append_history(observations, history_path)
+
+
+def _with_appended(known_snapshots: DataFrame, history_path: str) -> DataFrame:
+    """The known snapshot_ts values with those of the history at `history_path`, if there is one yet."""
     known = known_snapshots.select("snapshot_ts")
     try:
-        known = known.unionByName(read_history(spark, history_path).select("snapshot_ts"))
+        return known.unionByName(read_history(known.sparkSession, history_path).select("snapshot_ts"))
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-    observations = pull_observations(pulls_to_load(pulls, known))
+        return known
+
+
+def backfill_archive(archive: DataFrame, history_path: str, lanes: DataFrame) -> str | None:
+    """Append archived pulls that neither the stored history `lanes` nor that at `history_path` holds.
+
+    Of several files of one time the one with the lowest archive_id counts.
+    History keeps fractions of a second, file names don't.  The archive has no
+    port number or border: they come from the latest history rows of the same
+    crossing.  Returns the append id, or None when nothing was new.
+    """
+    files = archive.select("archive_id", file_snapshot_ts("file_name").alias("snapshot_ts")).where("snapshot_ts is not null")
+    known = _with_appended(lanes, history_path).select(F.date_trunc("second", "snapshot_ts").alias("snapshot_ts")).distinct()
+    chosen = files.groupBy("snapshot_ts").agg(F.min("archive_id").alias("archive_id")).join(known, "snapshot_ts", "left_anti")
+    rows = archive_lanes(archive.join(chosen, "archive_id", "left_semi"))
+    observations = add_port_details(rows, lanes).select(*HISTORY_COLUMNS)
     if observations.isEmpty():
         return None
     return append_history(observations, history_path)
 
 
+def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the archived pulls that history lacks; returns the appended rows."""
+    path = f"{run_folder(spark, 'archive_backfill')}/history"
+    archive = read_table(spark, tables_dir, "rss_archive")
+    append_id = backfill_archive(archive, path, _lanes(spark, tables_dir))
+    if append_id is None:
+        return archive_lanes(archive).select(*HISTORY_COLUMNS).limit(0)
+    return read_history(spark, path, append_id).select(*HISTORY_COLUMNS)
+
+
 def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load pulls that history does not hold yet, once each; returns the appended rows."""
     path = f"{run_folder(spark, 'history_backfill')}/history"

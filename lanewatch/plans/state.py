@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lanewatch.operators import groups as group_ops
 from lanewatch.operators import lanes as lane_ops
 from lanewatch.operators import lookups
+from lanewatch.operators.crossings import crossing_versions as dated_versions
 from lanewatch.operators.filters import filter_resolved_ports as keep_resolved
 from lanewatch.operators.reshape import normalize_lanes
 from lanewatch.plans.feed import pull_observations, read_pulls
@@ -178,6 +179,12 @@ def match_crossing_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          read_table(spark, tables_dir, "crossing_groups"))
 
 
+def crossing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of dated crossing versions, written anew from all history."""
+    rows = lookups.attach_port_ids(_lanes(spark, tables_dir), _ports(spark, tables_dir))
+    return _publish_one(spark, "crossing_versions", "crossing_versions", dated_versions(rows))
+
+
 def match_lane_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = lookups.attach_port_ids(_lanes(spark, tables_dir), _ports(spark, tables_dir))
     return lookups.match_lane_keys(read_table(spark, tables_dir, "lane_state"), rows)
