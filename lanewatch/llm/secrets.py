@@ -1,7 +1,8 @@
 """Finding leaked credentials in texts, with a random forest that removes false positives.
 
 A pattern proposes candidates: long runs of letters, digits and a few signs,
-and any value assigned to a name like password, secret or token.  Most of them
+any value assigned to a name like password, secret or token, passwords in URLs,
+and what authorization headers carry.  Most of them
 are harmless (digests, paths, identifiers, shouted words, placeholders), so a
 forest trained on labelled findings judges each by its length, its changes
 between kinds of characters, how much of it dictionary words cover, whether it
@@ -34,7 +35,12 @@ SIGN = r"[=:]{1,2}>?[ \t]{0,8}[\"'`]?"
 ASSIGNED = (rf"(?<=[=:> \t\"'`])(?<![\w,;.!?)][ \t])(?<={SIGN})(?<={NAME}[\"'`]?[ \t]{{0,8}}{SIGN})"
             r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|(?<=`)[^`\r\n]+(?=`)"
             r"|(?!=|:?>)[^\s\"'`]\S*?(?=[,;.)\]}\"'`]*(?:\s|$)))")
-CANDIDATE = f"{ASSIGNED}|{RUN}"
+# A password between a URL's user name and host, and the value of an authorization header.
+URL_LOGIN = r"://[^\s/:@]{0,64}:"
+HEADER = r"(?i:authorization)[\"']?[ \t]{0,4}[:=][ \t]{0,4}[\"']?(?i:basic|bearer) "
+LOGIN = (rf"(?<=:)(?<={URL_LOGIN})[^\s/@]+(?=@)|(?<=[cCrR] )(?<={HEADER})[^\s\"',;]+"
+         r"|(?<=[rR] )(?<=\b(?i:bearer) )(?=[A-Za-z._~+/\-]*[0-9])[A-Za-z0-9._~+/=\-]{6,}")
+CANDIDATE = f"{ASSIGNED}|{LOGIN}|{RUN}"
 # Values that stand for a credential, or for none.
 PLACEHOLDER = (r"^(?i:null|none|nil|true|false|required|optional|string|text|changeme|redacted|hidden)$|^[*x.]+$"
                r"|^\$\{|^\$[A-Z_]+$|^%\w+%$|^<.*>$|^\{\{|^[A-Za-z_][\w.]*\(")
@@ -42,7 +48,7 @@ PLACEHOLDER = (r"^(?i:null|none|nil|true|false|required|optional|string|text|cha
 SECRET_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|auth|credential|bearer|private)"
 OTHER_WORDS = r"(?i)(commit|sha-?\d*|md5|checksum|digest|hash|uuid|guid|revision|etag|build|version|trace|order|page)"
 FEATURES = ["length", "changes", "digits", "upper", "hexadecimal", "variety", "coverage", "path", "assigned",
-            "secret_words", "other_words", "signs", "placeholder"]
+            "secret_words", "other_words", "signs", "placeholder", "login"]
 
 
 def common_words(docs: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
@@ -75,6 +81,8 @@ def describe(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "other_words": flag(F.col("before").rlike(OTHER_WORDS)),
         "signs": share("[^A-Za-z0-9]"),
         "placeholder": flag(c.rlike(PLACEHOLDER)),
+        "login": flag((F.col("before").rlike(URL_LOGIN + "$") & F.col("after").startswith("@"))
+                      | F.col("before").rlike(r"\b(?i:basic|bearer) $")),
     })
 
 
@@ -82,16 +90,19 @@ def _vectors(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(describe(findings, dictionary))
 
 
-def fit_forest(labelled: DataFrame, dictionary: list[str], fit_rows: int = FIT_ROWS) -> Model:
+def fit_forest(labelled: DataFrame, dictionary: list[str], fit_rows: int = FIT_ROWS) -> Model | None:
     """A forest from labelled findings: candidate, before, after, is_secret (0 or 1).
 
     At most `fit_rows` of them are used, chosen by a hash.  Null labels and
-    candidates are left out.
+    candidates are left out.  None where secrets or harmless findings are missing,
+    since then there is nothing to tell apart.
     """
     rows = labelled.select("candidate", F.coalesce("before", F.lit("")).alias("before"),
                            F.coalesce("after", F.lit("")).alias("after"), F.col("is_secret").cast("double").alias("label")) \
         .where("candidate != '' and label is not null") \
         .orderBy(F.xxhash64("candidate", "before"), "candidate", "before", "after", "label").limit(fit_rows)
+    if rows.agg(F.count_distinct("label")).first()[0] < 2:
+        return None
     return RandomForestClassifier(numTrees=30, maxDepth=7, seed=5, featuresCol="features", labelCol="label").fit(
         _vectors(rows, dictionary))
 
@@ -136,13 +147,17 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.inline(_occurrences(F.col("text"))))
 
 
-def scan_secrets(docs: DataFrame, forest: Model, dictionary: list[str]) -> DataFrame:
+def scan_secrets(docs: DataFrame, forest: Model | None, dictionary: list[str]) -> DataFrame:
     """`doc_id, position, candidate, probability, is_secret` for every candidate in `docs` (doc_id, text).
 
     Null and empty texts have no candidates; one that a text repeats is judged
     at each place by what stands there.  Repeated rows and null doc_ids are scanned as they are.  Other
-    columns are ignored.
+    columns are ignored.  Without a forest every candidate counts as a secret,
+    with a null probability.
     """
+    if forest is None:
+        return find_candidates(docs).select("doc_id", "position", "candidate", F.lit(None).cast("double").alias("probability"),
+                                            F.lit(True).alias("is_secret"))
     judged = forest.transform(_vectors(find_candidates(docs), dictionary))
     return judged.select("doc_id", "position", "candidate",
                          F.get(vector_to_array("probability"), F.lit(1)).alias("probability")) \

@@ -126,6 +126,16 @@ def test_secret_scan_removes_false_positives(spark, documents):
     assert find_candidates(docs).where("doc_id = 1").first().position == 18
 
 
+def test_secret_scan_without_findings_to_learn_from(spark, documents):
+    labelled = "candidate string, before string, after string, is_secret int"
+    docs = documents([(1, "password=made-up"), (2, "http://host:80/a@b, a bearer of news, basic income"), (3, None)])
+    for findings in ([], [("made-up", "password=", "", 1)]):
+        forest = fit_forest(spark.createDataFrame(findings, labelled), [])
+        assert forest is None
+        assert [tuple(r) for r in scan_secrets(docs, forest, []).collect()] == [(1, 10, "made-up", None, True)]
+        assert scan_secrets(documents([]), forest, []).count() == 0
+
+
 def test_every_occurrence_of_a_candidate_has_its_own_context(spark, documents):
     # A made-up credential, first in a harmless place.
     key = "9f86d081884c7d659a2f"
@@ -139,7 +149,9 @@ def test_every_occurrence_of_a_candidate_has_its_own_context(spark, documents):
     # Made-up passwords.
     ("password=hunter2! and", "hunter2!"), ("my password: tr&ub4dor.", "tr&ub4dor"), ("'secret' => 'a b c'", "a b c"),
     ('{"passphrase": "correct horse battery staple"}', "correct horse battery staple"), ("DB_PASSWORD=abcdefgh", "abcdefgh"),
-    ("mysql_root2_password=xyzzy", "xyzzy"), ("SECRET_KEY = 'é!x'", "é!x"), ('token="open', "open")])
+    ("mysql_root2_password=xyzzy", "xyzzy"), ("SECRET_KEY = 'é!x'", "é!x"), ('token="open', "open"),
+    ("see postgres://admin:hunter2pw@db.example/main", "hunter2pw"), ("Authorization: Basic dXNlcjp4", "dXNlcjp4"),
+    ('"authorization": "Bearer abcdef"', "abcdef"), ("with bearer ab12.cd", "ab12.cd")])
 def test_any_value_assigned_to_a_secret_name_is_proposed(spark, documents, text, value):
     found = {r.candidate: r.position for r in find_candidates(documents([(1, text)])).collect()}
     assert found.get(value) == text.index(value) + 1
