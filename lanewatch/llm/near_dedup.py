@@ -20,10 +20,9 @@ documents at once.  One byte of each token, its mark, is enough to compare
 sketches and to branch a node further, so only marks travel to the nodes.
 
 A family or node that never gets small (thousands of versions of one text) is
-cut into cells of bounded size, and its first document visits every cell.  In a
-family, what that leaves apart then visits every cell too, so none of its links
-is lost.  In a node it does not: there, two documents unlike the first that fall
-into different cells have to meet in another tree.
+cut into cells of bounded size, and its first document visits every cell.  What
+that leaves apart then visits every cell too, in blocks of bounded size, so that
+every two documents of it are compared or linked to the first.
 """
 
 from __future__ import annotations
@@ -121,11 +120,15 @@ class _Forest:
 
 def _alike_in_node(threshold: float):
     def compare(node: Columns) -> tuple[np.ndarray, np.ndarray]:
-        """Links to the smallest member of every group of alike sketches in one node."""
-        order = np.argsort(node["doc_id"])
+        """Links to the first member of every group of alike sketches in one node: visitors first, then by doc_id.
+
+        Visitors are compared with all others, which are not compared with each other.
+        """
+        visitor = node["visitor"].astype(bool)
+        order = np.lexsort((node["doc_id"], ~visitor))
         sketches = np.frombuffer(b"".join(node["marks"][order]), np.uint8).reshape(-1, SKETCH_SIZE)
         forest = _Forest(len(order))
-        for i in range(len(order) - 1):
+        for i in range(min(visitor.sum(), len(order) - 1)):
             roots = forest.roots()
             apart = i + 1 + np.flatnonzero(roots[i + 1:] != roots[i])
             alike = apart[(sketches[apart] == sketches[i]).mean(axis=1) >= threshold]
@@ -172,11 +175,35 @@ def _confirm_in_cell(threshold_percent: int, residents_too: bool):
     return confirm
 
 
+def _visits(members: DataFrame, apart: DataFrame, group: str) -> DataFrame:
+    """Cells `doc_id, component, visitor, cell` where each row of `apart` meets the members of its group's other cells.
+
+    Both have `doc_id, component, cell, cells` and the column `group`.  Visitors
+    come in blocks no larger than a cell, each of which has the cell for itself.
+    """
+    sizes = members.groupBy(group).agg(F.count("*").alias("size"))
+    blocks = apart.groupBy(group, "cells").agg(F.count("*").alias("apart")).join(sizes, group).select(
+        group, F.ceil(F.col("cells") * F.col("apart") / F.col("size")).alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("blocks"))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    visitors = apart.withColumnRenamed("cell", "home").join(blocks, group).select(
+        "doc_id", "component", group, "home", block.alias("block"), each("cells").alias("cell")).where("cell != home")
+    residents = members.join(blocks, group).select("doc_id", "component", group, "cell", each("blocks").alias("block"))
+    return visitors.drop("home").withColumn("visitor", F.lit(True)) \
+        .unionByName(residents.withColumn("visitor", F.lit(False))) \
+        .select("doc_id", "component", "visitor", F.xxhash64(group, "cell", "block").alias("cell"))
+
+
 def _candidate_links(heads: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Links `a, b` between documents whose sketches look alike, found by the trees."""
     pick = F.pmod(F.xxhash64("node", F.lit("pick")), F.lit(SKETCH_SIZE)).cast("int")
     picked = F.substring("marks", pick + 1, F.lit(1))
-    threshold = sketch_threshold(similarity)
+    marks = heads.select("doc_id", "marks")
+
+    def alike(placed: DataFrame) -> DataFrame:
+        return scratch.keep(map_groups(placed.join(marks, "doc_id"), "cell",
+                                       _alike_in_node(sketch_threshold(similarity)), "a bigint, b bigint"))
+
     members = heads.select("doc_id", F.posexplode("roots").alias("tree", "token")) \
         .select("doc_id", F.xxhash64("tree", "token").alias("node"))
     found = None
@@ -189,22 +216,25 @@ def _candidate_links(heads: DataFrame, similarity: float, scratch: Scratch) -> D
         small = nodes if last else nodes.where(F.col("size") <= NODE_SIZE)
         # Trees that lead to the same set of documents need one comparison.
         small = small.groupBy("members", "size", "first").agg(F.min("node").alias("node"))
-        placed = members.join(small, "node").withColumn(
-            "cells", F.ceil(F.col("size") / NODE_SIZE))
-        cell = F.when(F.col("cells") == 1, F.array(F.lit(0).cast("long"))) \
-            .when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)) \
-            .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("cells"))))
-        placed = placed.select("doc_id", "node", F.explode(cell).alias("cell")) \
-            .select("doc_id", F.xxhash64("node", "cell").alias("cell"))
-        links = scratch.keep(map_groups(placed.join(heads.select("doc_id", "marks"), "doc_id"), "cell",
-                                        _alike_in_node(threshold), "a bigint, b bigint"))
+        cells = F.ceil(F.col("size") / NODE_SIZE)
+        placed = members.join(small, "node").select(
+            "doc_id", "node", F.col("first").alias("component"), cells.alias("cells"),
+            F.pmod(F.xxhash64("doc_id"), cells).alias("cell"))
+        cell = F.when(F.col("doc_id") == F.col("component"), F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)) \
+            .otherwise(F.array("cell"))
+        links = alike(placed.select("doc_id", "node", F.explode(cell).alias("cell")).select(
+            "doc_id", F.lit(True).alias("visitor"), F.xxhash64("node", "cell").alias("cell")))
         found = links if found is None else found.union(links)
         large = nodes.where(F.col("size") > NODE_SIZE).select("node")
-        if last or large.isEmpty():
+        if large.isEmpty():
             return found
-        members = members.join(large, "node").join(heads.select("doc_id", "marks"), "doc_id").select(
-            "doc_id", F.xxhash64("node", picked).alias("node"))
-    return found
+        if not last:
+            members = members.join(large, "node").join(marks, "doc_id").select(
+                "doc_id", F.xxhash64("node", picked).alias("node"))
+    divided = scratch.keep(placed.where("cells > 1"))
+    to_first = links.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
+    apart = scratch.keep(divided.where("doc_id != component").join(to_first, ["doc_id", "component"], "left_anti"))
+    return found if apart.isEmpty() else found.union(alike(_visits(divided, apart, "node").drop("component")))
 
 
 def _confirmed(families: DataFrame, texts: DataFrame, threshold_percent: int, scratch: Scratch) -> DataFrame:
@@ -217,9 +247,7 @@ def _confirmed(families: DataFrame, texts: DataFrame, threshold_percent: int, sc
     texts = scratch.keep(texts.join(placed.select("doc_id"), "doc_id", "leftsemi")
                          .groupBy("doc_id").agg(F.min("text").alias("text")))
 
-    def links(residents: DataFrame, visitors: DataFrame, first_pass: bool) -> DataFrame:
-        rows = residents.withColumn("visitor", F.lit(False)).unionByName(visitors.withColumn("visitor", F.lit(True)))
-        rows = rows.select("doc_id", "component", "visitor", F.xxhash64("family", "cell").alias("cell"))
+    def links(rows: DataFrame, first_pass: bool) -> DataFrame:
         return scratch.keep(map_groups(rows.join(texts, "doc_id"), "cell",
                                        _confirm_in_cell(threshold_percent, first_pass), "a bigint, b bigint"))
 
@@ -228,19 +256,18 @@ def _confirmed(families: DataFrame, texts: DataFrame, threshold_percent: int, sc
     heads = placed.where("cells > 1 and doc_id = family").select("doc_id", "family", "component", "cell", "cells") \
         .withColumnRenamed("cell", "home").select("doc_id", "family", "component", "home", every_cell) \
         .where("cell != home").drop("home")
-    confirmed = links(placed.select(columns), heads, True)
+    first = placed.select(columns).withColumn("visitor", F.lit(False)).unionByName(heads.withColumn("visitor", F.lit(True)))
+    confirmed = links(first.select("doc_id", "component", "visitor", F.xxhash64("family", "cell").alias("cell")), True)
     components = connected_components(confirmed, scratch)
     large = placed.where("cells > 1")
     if large.isEmpty():
         return components
     large = scratch.keep(large.drop("component").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                          .withColumn("component", F.coalesce("component", "doc_id")))
-    apart = large.where("component != family").select(
-        "doc_id", "family", "component", F.col("cell").alias("home"), "cells") \
-        .select("doc_id", "family", "component", "home", every_cell).where("cell != home").drop("home")
+    apart = large.where("component != family")
     if apart.isEmpty():
         return components
-    more = links(large.select(columns), apart, False)
+    more = links(_visits(large, apart, "family"), False)
     return connected_components(confirmed.union(more), scratch)
 
 

@@ -103,6 +103,16 @@ def test_families_larger_than_a_cell_lose_no_link(documents, scratch, monkeypatc
     assert {r.doc_id: r.component_id for r in found} == brute_groups(texts)
 
 
+def test_nodes_that_stay_large_lose_no_alike_pair(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_SIZE", 2)
+    monkeypatch.setattr(near_dedup, "MAX_DEPTH", 1)
+    marks = np.random.default_rng(8).integers(0, 256, (20, near_dedup.SKETCH_SIZE), dtype=np.uint8)
+    rows = [(i, [7], bytearray(marks[i % 20].tobytes())) for i in range(40)]  # one root token for all, twenty pairs
+    heads = spark.createDataFrame(rows, "doc_id bigint, roots array<int>, marks binary")
+    links = near_dedup._candidate_links(heads, 0.85, scratch).collect()
+    assert {(max(r), min(r)) for r in links} == {(i + 20, i) for i in range(20)}
+
+
 def test_components_of_a_path_a_star_and_loops(spark, scratch):
     edges = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     random.Random(3).shuffle(edges)
