@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from lanewatch.llm import near_dedup
 from lanewatch.llm.components import connected_components
@@ -103,13 +104,14 @@ def test_families_larger_than_a_cell_lose_no_link(documents, scratch, monkeypatc
     assert {r.doc_id: r.component_id for r in found} == brute_groups(texts)
 
 
-def test_nodes_that_stay_large_lose_no_alike_pair(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("similarity", [0.85, 0.8])
+def test_nodes_that_stay_large_lose_no_alike_pair(spark, scratch, monkeypatch, similarity):
     monkeypatch.setattr(near_dedup, "NODE_SIZE", 2)
     monkeypatch.setattr(near_dedup, "MAX_DEPTH", 1)
     marks = np.random.default_rng(8).integers(0, 256, (20, near_dedup.SKETCH_SIZE), dtype=np.uint8)
     rows = [(i, [7], bytearray(marks[i % 20].tobytes())) for i in range(40)]  # one root token for all, twenty pairs
     heads = spark.createDataFrame(rows, "doc_id bigint, roots array<int>, marks binary")
-    links = near_dedup._candidate_links(heads, 0.85, scratch).collect()
+    links = near_dedup._candidate_links(heads, similarity, scratch).collect()
     assert {(max(r), min(r)) for r in links} == {(i + 20, i) for i in range(20)}
 
 
