@@ -35,3 +35,10 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, history, tmp_path, monke
     assert len(list((tmp_path / "lanes").glob("part-*.csv"))) == 4
     back = csv_export.read_csv(spark, f"{tmp_path}/lanes", history.schema, "null_marker")
     assert sorted(back.collect(), key=repr) == sorted(history.collect(), key=repr)
+
+
+def test_extracts_with_empty_fields_are_split_too(spark, history, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 5)
+    csv_export.write_csv(history.coalesce(1), f"{tmp_path}/lanes", "header")
+    assert len(list((tmp_path / "lanes").glob("part-*.csv"))) == 3
+    assert csv_export.read_csv(spark, f"{tmp_path}/lanes", history.schema, "header").count() == 14
