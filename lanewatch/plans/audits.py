@@ -19,7 +19,7 @@ from lanewatch.schemas import (
     STATUS_PENDING,
     UPDATE_TIME_PATTERN,
 )
-from lanewatch.operators.lookups import broadcast_if_small, suggest_ports
+from lanewatch.operators.lookups import broadcast_if_small, in_pulls_with_copies, suggest_ports
 from lanewatch.session import run_folder
 from lanewatch.sources.feed import port_records, with_pull_status
 from lanewatch.plans import sqltext as sql
@@ -154,7 +154,7 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pulls whose history rows include exact duplicates: row and distinct-row counts."""
-    lanes = _lanes(spark, tables_dir)
+    lanes = in_pulls_with_copies(_lanes(spark, tables_dir))
     per_row = lanes.groupBy(*lanes.columns).agg(F.count("*").alias("_copies"))
     return (per_row.groupBy("snapshot_ts")
             .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))

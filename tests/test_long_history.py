@@ -42,3 +42,9 @@ def test_extracts_with_empty_fields_are_split_too(spark, history, tmp_path, monk
     csv_export.write_csv(history.coalesce(1), f"{tmp_path}/lanes", "header")
     assert len(list((tmp_path / "lanes").glob("part-*.csv"))) == 3
     assert csv_export.read_csv(spark, f"{tmp_path}/lanes", history.schema, "header").count() == 14
+
+
+def test_only_pulls_with_equal_rows_are_searched_for_copies(history):
+    found = lookups.in_pulls_with_copies(history).collect()
+    assert [r.snapshot_ts for r in found] == [START + dt.timedelta(hours=2)] * 4
+    assert len(set(found)) == 2
