@@ -48,3 +48,9 @@ def test_only_pulls_with_equal_rows_are_searched_for_copies(history):
     found = lookups.in_pulls_with_copies(history).collect()
     assert [r.snapshot_ts for r in found] == [START + dt.timedelta(hours=2)] * 4
     assert len(set(found)) == 2
+
+
+def test_copies_are_found_in_pulls_without_a_time_and_with_nulls(history):
+    untimed = history.withColumn("snapshot_ts", F.lit(None).cast("timestamp"))
+    assert lookups.in_pulls_with_copies(untimed).count() == history.count()
+    assert lookups.in_pulls_with_copies(history.distinct()).isEmpty()
