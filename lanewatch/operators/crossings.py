@@ -22,7 +22,9 @@ def fastest_crossing(lanes: DataFrame) -> DataFrame:
     counts.  `pulls` counts the comparisons, `fastest` those that no other
     crossing won, and `mean_extra` is the mean number of minutes lost.
     """
-    per_pull = lanes.where(has_text("port_number")).withColumn("name_key", normalize_key("crossing_name")) \
+    # The rows of a pull are brought together once, for its lanes and for their comparison.
+    per_pull = lanes.where(has_text("port_number")).repartition("snapshot_ts") \
+        .withColumn("name_key", normalize_key("crossing_name")) \
         .groupBy(*LANE, "snapshot_ts").agg(F.max(coerce_int("delay_minutes")).alias("delay")).where("delay is not null")
     rivals = Window.partitionBy(F.substring("port_number", 1, 4), "lane_type", "lane_subtype", "snapshot_ts")
     compared = per_pull.withColumns({"rivals": F.count("*").over(rivals), "best": F.min("delay").over(rivals)}).where("rivals > 1")

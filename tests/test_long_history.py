@@ -54,3 +54,9 @@ def test_copies_are_found_in_pulls_without_a_time_and_with_nulls(history):
     untimed = history.withColumn("snapshot_ts", F.lit(None).cast("timestamp"))
     assert lookups.in_pulls_with_copies(untimed).count() == history.count()
     assert lookups.in_pulls_with_copies(history.distinct()).isEmpty()
+
+
+def test_fastest_crossing_compares_pull_by_pull(history):
+    found = crossings.fastest_crossing(history)
+    assert reduced_by_pull(found)
+    assert {(r.name_key, r.pulls, r.fastest) for r in found.collect()} == {("gate 1", 1, 1), ("gate 2", 1, 0), ("gate 2", 1, 1)}
