@@ -140,7 +140,7 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     seen = per_pull.select("snapshot_ts", F.explode(F.array_compact(F.array(*[
         F.when(F.col(f"_{i}"), F.lit(p)) for i, p in enumerate(leaves)]))).alias("element"))
     present = (seen.groupBy("element")
-               .agg(F.countDistinct("snapshot_ts").alias("pulls"),
+               .agg(F.count("snapshot_ts").alias("pulls"),
                     F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"))
                .join(F.broadcast(latest), how="inner")
                .withColumn("status", F.when(F.col("last_seen") < F.col("_latest"), F.lit("stopped"))

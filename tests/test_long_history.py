@@ -60,3 +60,14 @@ def test_fastest_crossing_compares_pull_by_pull(history):
     found = crossings.fastest_crossing(history)
     assert reduced_by_pull(found)
     assert {(r.name_key, r.pulls, r.fastest) for r in found.collect()} == {("gate 1", 1, 1), ("gate 2", 1, 0), ("gate 2", 1, 1)}
+
+
+def test_schema_leaves_are_counted_without_a_set_of_their_pulls(spark, tmp_path):
+    payload = "<r><port><port_number>250101</port_number><new_tag>1</new_tag></port></r>"  # made up for this test
+    rows = [(h, START + dt.timedelta(hours=h), payload) for h in (0, 1, 1)]
+    spark.createDataFrame(rows, "snapshot_id bigint, snapshot_ts timestamp, payload string") \
+        .write.parquet(f"{tmp_path}/feed_snapshots.parquet")
+    drift = audits.feed_schema_drift(spark, str(tmp_path))
+    assert drift._jdf.queryExecution().optimizedPlan().toString().count("count(distinct") == 1  # for unknown tags
+    assert {(r.element, r.status, r.pulls) for r in drift.collect()} == {
+        ("port_number", "present", 2), ("new_tag", "not_in_schema", 2)}
