@@ -71,3 +71,12 @@ def test_schema_leaves_are_counted_without_a_set_of_their_pulls(spark, tmp_path)
     assert drift._jdf.queryExecution().optimizedPlan().toString().count("count(distinct") == 1  # for unknown tags
     assert {(r.element, r.status, r.pulls) for r in drift.collect()} == {
         ("port_number", "present", 2), ("new_tag", "not_in_schema", 2)}
+
+
+def test_freshness_reduces_pull_by_pull(spark, history):
+    stored = spark.createDataFrame([(1, "Gate 2", "passenger", "standard", 7)],
+                                   "port_id bigint, crossing_name string, lane_type string, lane_subtype string, delay_minutes bigint")
+    found = lanes.lane_freshness(stored, history.withColumn("port_id", F.lit(1).cast("bigint")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(snapshot_ts" in plan[plan.rfind("Aggregate("):]
+    assert [(r.delay_minutes, r.last_delay_ts, r.pulls_since) for r in found.collect()] == [(10, START + dt.timedelta(hours=5), 0)]
