@@ -80,3 +80,10 @@ def test_freshness_reduces_pull_by_pull(spark, history):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(snapshot_ts" in plan[plan.rfind("Aggregate("):]
     assert [(r.delay_minutes, r.last_delay_ts, r.pulls_since) for r in found.collect()] == [(10, START + dt.timedelta(hours=5), 0)]
+
+
+def test_closures_reduce_pull_by_pull(history):
+    found = timeline.lane_closure_episodes(history)
+    assert reduced_by_pull(found)
+    assert [(r.name_key, r.start_ts, r.end_ts, r.pulls) for r in found.collect()] == [
+        ("gate 1", START + dt.timedelta(hours=2), START + dt.timedelta(hours=5), 4)]
