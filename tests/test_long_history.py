@@ -87,3 +87,12 @@ def test_closures_reduce_pull_by_pull(history):
     assert reduced_by_pull(found)
     assert [(r.name_key, r.start_ts, r.end_ts, r.pulls) for r in found.collect()] == [
         ("gate 1", START + dt.timedelta(hours=2), START + dt.timedelta(hours=5), 4)]
+
+
+def test_overlapping_closures_reduce_pull_by_pull(history):
+    closures = timeline.lane_closure_episodes(history)
+    named = history.withColumn("name_key", F.lower("crossing_name"))
+    found = intervals.concurrent_closures(named, closures)
+    assert "Exchange hashpartitioning(snapshot_ts" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.name_key, r.peak, r.peak_ts, r.peak_minutes) for r in found.collect()} == {
+        ("gate 1", 1, START + dt.timedelta(hours=2), 180), ("gate 2", 0, None, 0)}
