@@ -6,23 +6,22 @@ the links.  The join works on one document per distinct shingle set:
 
 1. Every document gets a sketch of minwise tokens (the smallest shingle code
    under each of 128 orders).
-2. Independent trees branch the documents by tokens that the path so far
-   selects.  Documents that share a token share a child node.  A node small
-   enough is compared exhaustively; a larger one branches again.  A pair of
-   similarity s stays together for d levels with probability s^d, so repeated
-   trees miss it with probability (1-s^d)^trees.  A document has one place in
-   each tree and level, however large its node.
+2. Documents that share a token meet in a node, in which all are compared.  A
+   pair at the threshold shares none of the tokens used with a probability of
+   one in a hundred million.
 3. Sketches that look alike join documents into families, generously; the
    full shingle sets then decide every link inside a family.
 
-Only the tokens at the roots of the trees are kept whole, since they split all
-documents at once.  One byte of each token, its mark, is enough to compare
-sketches and to branch a node further, so only marks travel to the nodes.
+Only the tokens that make nodes are kept whole.  One byte of each token, its
+mark, is enough to compare sketches, so only marks travel to the nodes.
 
-A family or node that never gets small (thousands of versions of one text) is
-cut into cells of bounded size, and its first document visits every cell.  What
-that leaves apart then visits every cell too, in blocks of bounded size, so that
-every two documents of it are compared or linked to the first.
+A family or node too large for one task is cut into cells of bounded size, and
+its first document visits every cell.  What that leaves apart then visits every
+cell too, in blocks of bounded size, so that every two documents of it are
+compared or linked to the first.  Where a node leaves very many documents apart,
+as a passage does that a good part of all texts holds, its documents meet again
+in branches, one for each run of marks, and only those that agree in a whole run
+are compared.  There are so many runs that alike sketches always agree in one.
 """
 
 from __future__ import annotations
@@ -41,10 +40,13 @@ from lanewatch.llm.scratch import Columns, Scratch, map_groups
 from lanewatch.llm.shingles import shingle_codes, shingle_sets
 
 SKETCH_SIZE = 128
-# A pair at the threshold is missed by all trees with this probability at the last level, and far less before.
-MISSED = 0.003
-MAX_DEPTH = 5
+# A pair at the threshold shares no node with this probability.
+MISSED = 1e-8
 NODE_SIZE = 400
+# A node is branched if it leaves more documents apart than this many cells hold; fewer meet with less effort unbranched.
+CROWDED_CELLS = 20
+# Nodes and their branches.  Alike sketches may agree in a single run, so branches do not branch again.
+MAX_DEPTH = 2
 # A sketch estimates similarity with a standard deviation of 0.03 to 0.04 near
 # the threshold; five of them below it, practically no true link is passed over.
 SKETCH_DEVIATIONS = 5
@@ -57,9 +59,9 @@ _SKETCHES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("dig
                        ("roots", pa.list_(pa.int32())), ("marks", pa.binary())])
 
 
-def tree_count(similarity: float) -> int:
-    """Trees that find pairs of `similarity` at every level: 10 for 0.85, 15 for 0.8."""
-    return math.ceil(math.log(MISSED) / math.log1p(-min(similarity, 0.99) ** MAX_DEPTH))
+def root_count(similarity: float) -> int:
+    """Tokens of which pairs of `similarity` share at least one: 10 for 0.85, 12 for 0.8."""
+    return math.ceil(math.log(MISSED) / math.log1p(-min(similarity, 0.99)))
 
 
 def sketch_threshold(similarity: float) -> float:
@@ -71,8 +73,15 @@ def sketch_threshold(similarity: float) -> float:
     return equal - SKETCH_DEVIATIONS * math.sqrt(equal * (1 - equal) / SKETCH_SIZE)
 
 
-def _sketches_for(trees: int):
-    roots = np.arange(trees) * SKETCH_SIZE // trees
+def mark_runs(similarity: float) -> list[tuple[int, int]]:
+    """Start and length of runs of marks: one more than the marks in which alike sketches may differ."""
+    runs = SKETCH_SIZE - math.ceil(sketch_threshold(similarity) * SKETCH_SIZE) + 1
+    edges = [i * SKETCH_SIZE // runs for i in range(runs + 1)]
+    return [(start, end - start) for start, end in zip(edges, edges[1:])]
+
+
+def _sketches_for(n_roots: int):
+    roots = np.arange(n_roots) * SKETCH_SIZE // n_roots
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +97,7 @@ def _sketches_for(trees: int):
                     high, firsts = (codes >> np.uint64(32)).astype(np.uint32), (ends - counts)[some]
                     for i, (flip, factor) in enumerate(zip(_FLIPS, _FACTORS)):
                         sketches[some, i] = np.minimum.reduceat((high ^ flip) * factor, firsts)
-                offsets = np.arange(len(texts) + 1, dtype=np.int32) * trees
+                offsets = np.arange(len(texts) + 1, dtype=np.int32) * n_roots
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
@@ -195,46 +204,47 @@ def _visits(members: DataFrame, apart: DataFrame, group: str) -> DataFrame:
 
 
 def _candidate_links(heads: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """Links `a, b` between documents whose sketches look alike, found by the trees."""
-    pick = F.pmod(F.xxhash64("node", F.lit("pick")), F.lit(SKETCH_SIZE)).cast("int")
-    picked = F.substring("marks", pick + 1, F.lit(1))
+    """Links `a, b` that connect all documents of a node whose sketches look alike."""
     marks = heads.select("doc_id", "marks")
+    runs = F.array(*[F.xxhash64("node", F.lit(start), F.substring("marks", start + 1, length))
+                     for start, length in mark_runs(similarity)])
 
     def alike(placed: DataFrame) -> DataFrame:
         return scratch.keep(map_groups(placed.join(marks, "doc_id"), "cell",
                                        _alike_in_node(sketch_threshold(similarity)), "a bigint, b bigint"))
 
-    members = heads.select("doc_id", F.posexplode("roots").alias("tree", "token")) \
-        .select("doc_id", F.xxhash64("tree", "token").alias("node"))
+    members = heads.select("doc_id", F.posexplode("roots").alias("root", "token")) \
+        .select("doc_id", F.xxhash64("root", "token").alias("node"))
     found = None
     for depth in range(MAX_DEPTH):
         members = scratch.keep(members)
-        nodes = scratch.keep(members.groupBy("node").agg(
+        # Nodes of the same set of documents need one comparison.
+        nodes = members.groupBy("node").agg(
             F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
-            F.min("doc_id").alias("first")).where("size > 1"))
-        last = depth == MAX_DEPTH - 1
-        small = nodes if last else nodes.where(F.col("size") <= NODE_SIZE)
-        # Trees that lead to the same set of documents need one comparison.
-        small = small.groupBy("members", "size", "first").agg(F.min("node").alias("node"))
+            F.min("doc_id").alias("first")).where("size > 1") \
+            .groupBy("members", "size", "first").agg(F.min("node").alias("node"))
         cells = F.ceil(F.col("size") / NODE_SIZE)
-        placed = members.join(small, "node").select(
+        placed = scratch.keep(members.join(nodes, "node").select(
             "doc_id", "node", F.col("first").alias("component"), cells.alias("cells"),
-            F.pmod(F.xxhash64("doc_id"), cells).alias("cell"))
+            F.pmod(F.xxhash64("doc_id"), cells).alias("cell")))
         cell = F.when(F.col("doc_id") == F.col("component"), F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)) \
             .otherwise(F.array("cell"))
         links = alike(placed.select("doc_id", "node", F.explode(cell).alias("cell")).select(
             "doc_id", F.lit(True).alias("visitor"), F.xxhash64("node", "cell").alias("cell")))
         found = links if found is None else found.union(links)
-        large = nodes.where(F.col("size") > NODE_SIZE).select("node")
-        if large.isEmpty():
+        divided = placed.where("cells > 1")
+        to_first = links.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
+        apart = scratch.keep(divided.where("doc_id != component").join(to_first, ["doc_id", "component"], "left_anti"))
+        if apart.isEmpty():
+            return found
+        most = F.lit(CROWDED_CELLS * NODE_SIZE) if depth < MAX_DEPTH - 1 else F.col("apart")
+        crowded = scratch.keep(apart.groupBy("node").agg(F.count("*").alias("apart")).where(F.col("apart") > most))
+        few = apart.join(crowded, "node", "left_anti")
+        found = found.union(alike(_visits(divided, few, "node").drop("component")))
+        if crowded.isEmpty():
             return found
-        if not last:
-            members = members.join(large, "node").join(marks, "doc_id").select(
-                "doc_id", F.xxhash64("node", picked).alias("node"))
-    divided = scratch.keep(placed.where("cells > 1"))
-    to_first = links.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
-    apart = scratch.keep(divided.where("doc_id != component").join(to_first, ["doc_id", "component"], "left_anti"))
-    return found if apart.isEmpty() else found.union(alike(_visits(divided, apart, "node").drop("component")))
+        members = divided.join(crowded, "node", "leftsemi").join(marks, "doc_id").select("doc_id", F.explode(runs).alias("node"))
+    return found
 
 
 def _confirmed(families: DataFrame, texts: DataFrame, threshold_percent: int, scratch: Scratch) -> DataFrame:
@@ -283,7 +293,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, threshold_percent: int =
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     similarity = threshold_percent / 100
-    sketches = scratch.keep(texts.mapInArrow(_sketches_for(tree_count(similarity)),
+    sketches = scratch.keep(texts.mapInArrow(_sketches_for(root_count(similarity)),
                                              "doc_id bigint, n_shingles bigint, digest binary, roots array<int>, marks binary"))
     some = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = scratch.keep(some.groupBy("digest").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies")))

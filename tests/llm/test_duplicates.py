@@ -115,6 +115,20 @@ def test_nodes_that_stay_large_lose_no_alike_pair(spark, scratch, monkeypatch, s
     assert {(max(r), min(r)) for r in links} == {(i + 20, i) for i in range(20)}
 
 
+@pytest.mark.parametrize("pairs", [15, 40])
+def test_large_nodes_lose_no_pair_that_is_barely_alike(spark, scratch, monkeypatch, pairs):
+    monkeypatch.setattr(near_dedup, "NODE_SIZE", 2)
+    rng = np.random.default_rng(9)
+    marks = rng.integers(0, 256, (pairs, near_dedup.SKETCH_SIZE), dtype=np.uint8)
+    others = marks.copy()
+    for other in others:  # 37 of 128 marks differ; 39 may
+        other[rng.choice(near_dedup.SKETCH_SIZE, 37, replace=False)] += 1
+    rows = [(i, [7], bytearray(m.tobytes())) for i, m in enumerate([*marks, *others])]
+    heads = spark.createDataFrame(rows, "doc_id bigint, roots array<int>, marks binary")
+    links = near_dedup._candidate_links(heads, 0.85, scratch).collect()
+    assert {(max(r), min(r)) for r in links} == {(i + pairs, i) for i in range(pairs)}
+
+
 def test_components_of_a_path_a_star_and_loops(spark, scratch):
     edges = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     random.Random(3).shuffle(edges)
