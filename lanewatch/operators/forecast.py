@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions import coerce_int, feed_date, hour_of_day, normalize_key
-from lanewatch.functions.clock import nearest_instant
+from lanewatch.operators.reshape import with_nearest_instant
 from lanewatch.session import checkpoint_root
 
 LANE = ["port_number", "name_key", "lane_type", "lane_subtype"]
@@ -165,7 +165,8 @@ def delay_reports(observations: DataFrame) -> DataFrame:
 
     Reports with neither a readable clock nor a delay are left out.
     """
-    return observations.where("time is not null or delay_minutes is not null").select(
+    told = observations.where("time is not null or delay_minutes is not null")
+    return with_nearest_instant(told, "reading_ts").select(
         "port_number", normalize_key("crossing_name").alias("name_key"), "lane_type", "lane_subtype", "snapshot_ts",
-        "port_ordinal", nearest_instant("time", "time_zone", "snapshot_ts").alias("reading_ts"),
+        "port_ordinal", "reading_ts",
         coerce_int("delay_minutes").alias("delay"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions import coerce_int, normalize_key
 from lanewatch.operators import forecast, lookups
-from lanewatch.operators.reshape import normalize_lanes
+from lanewatch.operators.reshape import normalize_lanes, with_observation_times
 from lanewatch.plans import dashboard, files, state
 from lanewatch.sources.rss import file_snapshot_ts
 from lanewatch.sources.tables import read_table
@@ -136,3 +136,15 @@ def test_short_forecast_ignores_later_pulls(spark, small_tables):
     results = [sorted(map(repr, forecast.forecast_next_hours(df, cutoff).where(made <= F.lit(now)).drop("actual_delay").collect()))
                for df in (reports, changed)]
     assert results[0] and results[0] == results[1]
+
+
+def test_placing_reported_clocks_compiles(spark):
+    row = ("1", "Made Up Bridge", "passenger", "standard", dt.datetime(2025, 6, 2, 17, 5), 0, "At 11:00 am MDT", "6/2/2025", "12")
+    lanes = spark.createDataFrame([row] * 3, "port_number string, crossing_name string, lane_type string, lane_subtype string, "
+                                  "snapshot_ts timestamp, port_ordinal int, update_time string, date string, delay_minutes string")
+    reports = forecast.delay_reports(with_observation_times(lanes, snapshot_ts=F.col("snapshot_ts")))
+    spark.conf.set("spark.sql.codegen.fallback", "false")  # code that is too large fails instead of being interpreted
+    try:
+        assert {(r.reading_ts, r.delay) for r in reports.collect()} == {(dt.datetime(2025, 6, 2, 17), 12)}
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
