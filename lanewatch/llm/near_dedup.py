@@ -1,4 +1,4 @@
-"""Near-duplicate documents by a chosen-path similarity join.
+"""Near-duplicate documents by a similarity join on minwise sketches.
 
 Two documents are linked when the Jaccard similarity of their sets of
 five-word shingles reaches a threshold; groups are the connected components of
