@@ -18,10 +18,12 @@ mark, is enough to compare sketches, so only marks travel to the nodes.
 A family or node too large for one task is cut into cells of bounded size, and
 its first document visits every cell.  What that leaves apart then visits every
 cell too, in blocks of bounded size, so that every two documents of it are
-compared or linked to the first.  Where a node leaves very many documents apart,
-as a passage does that a good part of all texts holds, its documents meet again
+compared or linked to the first.  Where a node leaves more than a few cells of
+documents apart, as a passage does that many texts hold, its documents meet again
 in branches, one for each run of marks, and only those that agree in a whole run
-are compared.  There are so many runs that alike sketches always agree in one.
+are compared.  There are so many runs that alike sketches always agree in one, and
+in several but for a probability of one in a hundred million.  So only documents
+with several large branches, mostly made of common passages, are compared there.
 """
 
 from __future__ import annotations
@@ -43,8 +45,9 @@ SKETCH_SIZE = 128
 # A pair at the threshold shares no node with this probability.
 MISSED = 1e-8
 NODE_SIZE = 400
-# A node is branched if it leaves more documents apart than this many cells hold; fewer meet with less effort unbranched.
-CROWDED_CELLS = 20
+# A node is branched if it leaves more documents apart than this many cells hold, so that visits grow with its size
+# alone.  If most are apart, fewer will do: these seldom agree in a run, so branches cost them less than visits.
+CROWDED_CELLS, CROWDED_APART_CELLS = 5, 2
 # Nodes and their branches.  Alike sketches may agree in a single run, so branches do not branch again.
 MAX_DEPTH = 2
 # A sketch estimates similarity with a standard deviation of 0.03 to 0.04 near
@@ -80,6 +83,17 @@ def mark_runs(similarity: float) -> list[tuple[int, int]]:
     return [(start, end - start) for start, end in zip(edges, edges[1:])]
 
 
+def shared_runs(similarity: float) -> int:
+    """Runs in which pairs of `similarity` agree at least, but for a probability of MISSED; 1 or more."""
+    runs = mark_runs(similarity)
+    agree = min(similarity, 0.99) ** max(length for _, length in runs)
+    fewer, shared = 0.0, 0
+    while fewer <= MISSED:
+        fewer += math.comb(len(runs), shared) * agree ** shared * (1 - agree) ** (len(runs) - shared)
+        shared += 1
+    return max(shared - 1, 1)
+
+
 def _sketches_for(n_roots: int):
     roots = np.arange(n_roots) * SKETCH_SIZE // n_roots
 
@@ -148,7 +162,7 @@ def _alike_in_node(threshold: float):
 
 
 def _links(ids: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hung = roots != np.arange(len(ids))
+    hung = ids != ids[roots]  # a visitor may meet itself
     return ids[hung], ids[roots[hung]]
 
 
@@ -206,7 +220,7 @@ def _visits(members: DataFrame, apart: DataFrame, group: str) -> DataFrame:
 def _candidate_links(heads: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Links `a, b` that connect all documents of a node whose sketches look alike."""
     marks = heads.select("doc_id", "marks")
-    runs = F.array(*[F.xxhash64("node", F.lit(start), F.substring("marks", start + 1, length))
+    runs = F.array(*[F.xxhash64(F.lit(start), F.substring("marks", start + 1, length))
                      for start, length in mark_runs(similarity)])
 
     def alike(placed: DataFrame) -> DataFrame:
@@ -214,18 +228,19 @@ def _candidate_links(heads: DataFrame, similarity: float, scratch: Scratch) -> D
                                        _alike_in_node(sketch_threshold(similarity)), "a bigint, b bigint"))
 
     members = heads.select("doc_id", F.posexplode("roots").alias("root", "token")) \
-        .select("doc_id", F.xxhash64("root", "token").alias("node"))
+        .select("doc_id", F.col("doc_id").alias("linked"), F.xxhash64("root", "token").alias("node"))
     found = None
     for depth in range(MAX_DEPTH):
         members = scratch.keep(members)
-        # Nodes of the same set of documents need one comparison.
+        # Nodes of the same set of documents need one comparison, and those of documents linked already none.
         nodes = members.groupBy("node").agg(
             F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
-            F.min("doc_id").alias("first")).where("size > 1") \
-            .groupBy("members", "size", "first").agg(F.min("node").alias("node"))
+            F.min("doc_id").alias("first"), F.min("linked").alias("low"), F.max("linked").alias("high")) \
+            .where("low < high").groupBy("members", "size", "first") \
+            .agg(F.min("node").alias("node"), F.count("*").alias("nodes"))
         cells = F.ceil(F.col("size") / NODE_SIZE)
         placed = scratch.keep(members.join(nodes, "node").select(
-            "doc_id", "node", F.col("first").alias("component"), cells.alias("cells"),
+            "doc_id", "node", "nodes", F.col("first").alias("component"), cells.alias("cells"),
             F.pmod(F.xxhash64("doc_id"), cells).alias("cell")))
         cell = F.when(F.col("doc_id") == F.col("component"), F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)) \
             .otherwise(F.array("cell"))
@@ -233,17 +248,36 @@ def _candidate_links(heads: DataFrame, similarity: float, scratch: Scratch) -> D
             "doc_id", F.lit(True).alias("visitor"), F.xxhash64("node", "cell").alias("cell")))
         found = links if found is None else found.union(links)
         divided = placed.where("cells > 1")
-        to_first = links.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
-        apart = scratch.keep(divided.where("doc_id != component").join(to_first, ["doc_id", "component"], "left_anti"))
-        if apart.isEmpty():
+        if depth:
+            # Alike documents share several branches.  With fewer large ones than that, they have met in a small one.
+            often = divided.groupBy("doc_id").agg(F.sum("nodes").alias("large")).where(F.col("large") >= shared_runs(similarity))
+            divided = scratch.keep(divided.join(often, "doc_id", "leftsemi"))
+        if divided.isEmpty():
             return found
-        most = F.lit(CROWDED_CELLS * NODE_SIZE) if depth < MAX_DEPTH - 1 else F.col("apart")
-        crowded = scratch.keep(apart.groupBy("node").agg(F.count("*").alias("apart")).where(F.col("apart") > most))
-        few = apart.join(crowded, "node", "left_anti")
-        found = found.union(alike(_visits(divided, few, "node").drop("component")))
-        if crowded.isEmpty():
+        # Links of all nodes count, so that a group of near copies found in one is apart in no other.
+        linked = divided.select("doc_id", "node").join(connected_components(found, scratch).select(
+            F.col("node").alias("doc_id"), F.col("component").alias("linked")), "doc_id", "left")
+        linked = scratch.keep(linked.withColumn("linked", F.coalesce("linked", "doc_id")))
+        largest = linked.groupBy("node", "linked").agg(F.count("*").alias("size")) \
+            .groupBy("node").agg(F.max_by("linked", F.struct("size", "linked")).alias("core"))
+        # Nodes around the same linked documents hold nearly the same others too: they are one from here on.
+        merged = scratch.keep(linked.join(largest, "node").select("doc_id", "linked", F.col("core").alias("node")).distinct())
+        sizes = merged.groupBy("node").agg(F.count("*").alias("size"), F.count_if(F.col("linked") != F.col("node")).alias("apart"))
+        most = F.least(F.lit(CROWDED_CELLS * NODE_SIZE), F.greatest(F.lit(CROWDED_APART_CELLS * NODE_SIZE), F.col("size") / 2))
+        crowded = F.col("apart") > most if depth < MAX_DEPTH - 1 else F.lit(False)
+        cells = F.ceil(F.col("size") / NODE_SIZE)
+        merged = scratch.keep(merged.join(sizes.where("apart > 0"), "node").select(
+            "doc_id", "linked", "node", crowded.alias("crowded"), cells.alias("cells"),
+            F.pmod(F.xxhash64("doc_id"), cells).alias("cell")))
+        few = merged.where("not crowded").withColumn("component", F.col("linked"))
+        # These cells are new, so documents apart visit their own too.
+        apart = few.where("linked != node").withColumn("cell", F.lit(-1).cast("long"))
+        found = found.union(alike(_visits(few, apart, "node").drop("component")))
+        # A document of many crowded nodes is branched once.
+        branched = merged.where("crowded").select("doc_id", "linked").distinct()
+        if branched.isEmpty():
             return found
-        members = divided.join(crowded, "node", "leftsemi").join(marks, "doc_id").select("doc_id", F.explode(runs).alias("node"))
+        members = branched.join(marks, "doc_id").select("doc_id", "linked", F.explode(runs).alias("node"))
     return found
 
 

@@ -129,6 +129,25 @@ def test_large_nodes_lose_no_pair_that_is_barely_alike(spark, scratch, monkeypat
     assert {(max(r), min(r)) for r in links} == {(i + pairs, i) for i in range(pairs)}
 
 
+def test_comparisons_of_crowded_nodes_grow_with_their_documents(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_SIZE", 4)
+    compared, map_groups = [], near_dedup.map_groups
+
+    def counted(rows, *args):
+        compared.append(rows.count())
+        return map_groups(rows, *args)
+
+    monkeypatch.setattr(near_dedup, "map_groups", counted)
+    marks = np.random.default_rng(10).integers(0, 256, (76, near_dedup.SKETCH_SIZE), dtype=np.uint8)
+    marks[75] = marks[40]
+    # Ten tokens that all documents share but one each.
+    rows = [(i, [-i if i == root else 7 for root in range(10)], bytearray(m.tobytes())) for i, m in enumerate(marks)]
+    heads = spark.createDataFrame(rows, "doc_id bigint, roots array<int>, marks binary")
+    links = near_dedup._candidate_links(heads, 0.85, scratch).collect()
+    assert {(max(r), min(r)) for r in links} == {(75, 40)}
+    assert sum(compared) < 2 * 10 * len(rows)
+
+
 def test_components_of_a_path_a_star_and_loops(spark, scratch):
     edges = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     random.Random(3).shuffle(edges)
