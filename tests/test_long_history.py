@@ -1,13 +1,16 @@
 """Work over long histories stays in small pieces: files, shuffled rows and the memory of a task."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from lanewatch.operators import crossings, intervals, lanes, lookups, timeline
 from lanewatch.plans import audits
+from lanewatch.plans.feed import pull_observations
 from lanewatch.sinks import csv_export
+from lanewatch.sinks.history import append_history
 
 START = dt.datetime(2025, 3, 1)
 
@@ -96,3 +99,16 @@ def test_overlapping_closures_reduce_pull_by_pull(history):
     assert "Exchange hashpartitioning(snapshot_ts" in found._jdf.queryExecution().executedPlan().toString()
     assert {(r.name_key, r.peak, r.peak_ts, r.peak_minutes) for r in found.collect()} == {
         ("gate 1", 1, START + dt.timedelta(hours=2), 180), ("gate 2", 0, None, 0)}
+
+
+def test_an_append_writes_one_file_a_day_however_many_tasks_read_it(history, tmp_path):
+    days = history.withColumn("snapshot_ts", F.col("snapshot_ts") + F.expr("make_interval(0, 0, 0, port_ordinal)"))
+    append_history(days.repartition(6), f"{tmp_path}/history")
+    assert [len(list(day.glob("*.parquet"))) for day in (tmp_path / "history").glob("snapshot_date=*")] == [1, 1]
+
+
+def test_observations_are_computed_by_methods_that_the_jvm_compiles(spark, capsys):
+    pulls = spark.createDataFrame([], "snapshot_ts timestamp, payload string")
+    pull_observations(pulls).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
