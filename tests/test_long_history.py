@@ -112,3 +112,12 @@ def test_observations_are_computed_by_methods_that_the_jvm_compiles(spark, capsy
     pull_observations(pulls).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_lanes_are_brought_together_in_partitions_of_bounded_size(history, monkeypatch):
+    expected = sorted(timeline.lane_closure_episodes(history).collect())
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 3)
+    found = timeline.lane_closure_episodes(history)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(.*, 5\), REPARTITION_BY_NUM", plan)) == plan.count("Exchange ") == 2
+    assert sorted(found.collect()) == expected
